@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from proplens.plans import exploration
+from proplens.plans import analysis, exploration, features
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -45,4 +45,24 @@ JOBS: dict[str, Job] = {
     "approx_state_price_profile": exploration.approx_state_price_profile,
     "state_price_outliers": exploration.state_price_outliers,
     "distinct_categories": exploration.distinct_categories,
+    "log_transform": features.log_transform,
+    "minmax_scale": features.minmax_scale,
+    "one_hot_encode": features.one_hot_encode,
+    "group_target_mean": features.group_target_mean,
+    "target_mean_encode": features.target_mean_encode,
+    "preprocessing_state": features.preprocessing_state,
+    "apply_preprocessing_state": features.apply_preprocessing_state,
+    "prepare_feature_table": features.prepare_feature_table,
+    "drop_redundant_features": features.drop_redundant_features,
+    "assemble_features": features.assemble_features,
+    "target_correlation": analysis.target_correlation,
+    "spearman_correlation": analysis.spearman_correlation,
+    "approx_spearman_correlation": analysis.approx_spearman_correlation,
+    "correlation_matrix": analysis.correlation_matrix,
+    "drop_weak_features": analysis.drop_weak_features,
+    "correlation_feature_pruning": analysis.correlation_feature_pruning,
+    "target_segments": analysis.target_segments,
+    "segment_sizes": analysis.segment_sizes,
+    "segment_means": analysis.segment_means,
+    "segment_differences": analysis.segment_differences,
 }

@@ -15,4 +15,5 @@ def test_job_matches_sql(spark, sf001, name):
     job = catalog.JOBS[name]
     df = job(spark, sf001)
     con = duck_for(sf001)
-    assert_same_bag(df, con, load(name))
+    float32 = any(f.dataType.simpleString() == "float" for f in df.schema.fields)
+    assert_same_bag(df, con, load(name), rtol=2e-6 if float32 else 1e-7)
