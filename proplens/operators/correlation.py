@@ -19,17 +19,20 @@ from proplens.session import BROADCAST_ROW_LIMIT, cut_lineage
 
 
 def _as_double(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*[col(c).cast("double").alias(c) for c in columns])
+    """The columns as doubles under positional names c0, c1, ..."""
+    return df.select(*[col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
 
 
 def target_correlation(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Pearson r of each column with the label over rows where both are
     non-null, ranked ascending (ties by name, null last).  Returns feature,
     corr, rank."""
-    d = _as_double(df, list(dict.fromkeys([*columns, label])))
-    wide = d.agg(*[guarded_corr(F.col(c), F.col(label)).alias(f"c{i}") for i, c in enumerate(columns)])
+    cols = list(dict.fromkeys([*columns, label]))
+    d = _as_double(df, cols)
+    li = cols.index(label)
+    wide = d.agg(*[guarded_corr(F.col(f"c{cols.index(c)}"), F.col(f"c{li}")).alias(f"r{i}") for i, c in enumerate(columns)])
     long = wide.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"c{i}").alias("corr")) for i, c in enumerate(columns)]))
+        F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"r{i}").alias("corr")) for i, c in enumerate(columns)]))
     )
     # One row per column: ordering this small table in one task is fine.
     w = Window.orderBy(F.col("corr").asc_nulls_last(), F.col("feature"))
@@ -44,7 +47,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for i, a in enumerate(columns):
         for j in range(i, len(columns)):
             b = columns[j]
-            aggs.append(guarded_corr(F.col(a), F.col(b)).alias(f"r{i}_{j}"))
+            aggs.append(guarded_corr(F.col(f"c{i}"), F.col(f"c{j}")).alias(f"r{i}_{j}"))
             pairs.append((a, b, f"r{i}_{j}"))
             if i != j:
                 pairs.append((b, a, f"r{i}_{j}"))
@@ -59,13 +62,16 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     d = _as_double(df, columns)
     cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+    for i in range(len(columns)):
+        c = F.col(f"c{i}")
+        cond = cond & c.isNotNull() & ~F.isnan(c)
     return d.filter(cond)
 
 
 def _unpivot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("v")) for c in columns])))
+    return df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"c{i}").alias("v")) for i, c in enumerate(columns)]))
+    )
 
 
 def _join_ranks(rows: DataFrame, rank_map: DataFrame, columns: Sequence[str], key_of) -> DataFrame:
@@ -108,7 +114,8 @@ def spearman_correlation(df: DataFrame, columns: Sequence[str], label: str) -> D
     rank_map = ranked.select(
         F.col("g0").alias("feature"), F.col("v").alias("key"), (F.col("before") + (F.col("cnt") + 1) / 2.0).alias("avg_rank")
     )
-    joined = _join_ranks(rows, rank_map, cols, lambda c: F.col(c))
+    idx = {c: i for i, c in enumerate(cols)}
+    joined = _join_ranks(rows, rank_map, cols, lambda c: F.col(f"c{idx[c]}"))
     out = _rank_corr(joined, cols, label)
     return out.filter(F.col("feature").isin(list(columns)))
 
@@ -127,13 +134,13 @@ def approx_spearman_correlation(
     cols = list(dict.fromkeys([*columns, label]))
     rows = _complete_rows(df, cols)
     probs = [i / buckets for i in range(1, buckets)]
-    qs = rows.agg(*[F.percentile_approx(c, probs, accuracy).alias(f"q{i}") for i, c in enumerate(cols)]).first()
+    qs = rows.agg(*[F.percentile_approx(f"c{i}", probs, accuracy).alias(f"q{i}") for i in range(len(cols))]).first()
     splits = []
     for i in range(len(cols)):
         edges = sorted(set(qs[f"q{i}"] or []))
         splits.append([float("-inf"), *edges, float("inf")])
     bucketed = Bucketizer(
-        splitsArray=splits, inputCols=cols, outputCols=[f"b_{i}" for i in range(len(cols))]
+        splitsArray=splits, inputCols=[f"c{i}" for i in range(len(cols))], outputCols=[f"b_{i}" for i in range(len(cols))]
     ).transform(rows)
     bucketed = cut_lineage(bucketed)
     long = bucketed.select(

@@ -3,23 +3,24 @@
 Rows are assigned to the test side and to cross-validation folds by hashing
 their listing id with a seed, so copies of a listing always land together and
 the assignment does not change with partitioning or between runs.  Tuning
-uses Spark ML's ``CrossValidator`` with that fold column, fitting the depth
-grid in parallel.
+fits every (fold, depth) pair of the grid as its own Spark ML job, several at
+a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from proplens.functions.columns import col
 from proplens.schema import (
@@ -35,6 +36,11 @@ from proplens.schema import (
     TRAIN_FRACTION,
 )
 
+# Per-task memory for split statistics.  Deep trees then take more passes per
+# level instead of larger buffers; the fitted trees are the same.
+SPLIT_BUFFER_MB = 64
+# Concurrent fits of a depth search.
+SEARCH_PARALLELISM = 4
 SPLIT_SEED = 20_240_101
 FOLD_SEED = 77_001
 _HASH_BUCKETS = 1_000_000
@@ -69,10 +75,18 @@ def assemble_features(
 
 def _regressor(kind: str, label: str, max_depth: int | None = None):
     if kind == "random_forest":
-        m = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=NUM_TREES, seed=MODEL_SEED)
+        m = RandomForestRegressor(
+            featuresCol="features", labelCol=label, numTrees=NUM_TREES, seed=MODEL_SEED, maxMemoryInMB=SPLIT_BUFFER_MB
+        )
     elif kind == "gbt":
         m = GBTRegressor(
-            featuresCol="features", labelCol=label, maxIter=GBT_ROUNDS, stepSize=GBT_STEP, lossType="squared", seed=MODEL_SEED
+            featuresCol="features",
+            labelCol=label,
+            maxIter=GBT_ROUNDS,
+            stepSize=GBT_STEP,
+            lossType="squared",
+            seed=MODEL_SEED,
+            maxMemoryInMB=SPLIT_BUFFER_MB,
         )
     else:
         raise ValueError(kind)
@@ -112,27 +126,34 @@ def tune_depth(
     label: str = PRICE,
     depths: Sequence[int] = DEPTH_GRID,
     fold_col: str = "fold",
-    parallelism: int = 4,
+    folds: int = NUM_FOLDS,
+    parallelism: int | None = None,
 ) -> TuneResult:
-    """k-fold search of the maximum depth by mean validation R-squared; the
-    winner (ties to the smaller depth) is refitted on all training rows."""
-    pipe, reg = model_pipeline(kind, features, label)
-    grid = ParamGridBuilder().addGrid(reg.maxDepth, list(depths)).build()
-    folds = train.select(fold_col).distinct().count()
-    cv = CrossValidator(
-        estimator=pipe,
-        estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="r2"),
-        numFolds=int(folds),
-        foldCol=fold_col,
-        parallelism=parallelism,
-        seed=MODEL_SEED,
-    )
-    cvm = cv.fit(train)
-    metrics = [float(m) for m in cvm.avgMetrics]
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -list(depths)[i]))
+    """k-fold search of the maximum depth by mean validation R-squared.
+
+    Every (fold, depth) fit is an independent Spark ML job; they run from a
+    thread pool so the cluster works on several at once instead of waiting
+    for the slowest depth of each fold.  The winner (ties to the smaller
+    depth) is refitted on all training rows.
+    """
     depths = list(depths)
-    return TuneResult(model=cvm.bestModel, depths=depths, mean_r2=metrics, best_depth=depths[best])
+    evaluator = RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="r2")
+    sc = train.sparkSession.sparkContext
+    workers = parallelism or max(1, min(SEARCH_PARALLELISM, sc.defaultParallelism))
+
+    def one(task):
+        f, d = task
+        model = fit_model(train.filter(col(fold_col) != f), kind, features, label, d)
+        return f, d, float(evaluator.evaluate(model.transform(train.filter(col(fold_col) == f))))
+
+    tasks = [(f, d) for d in sorted(depths, reverse=True) for f in range(folds)]
+    with ThreadPool(min(workers, len(tasks))) as pool:
+        results = pool.map(inheritable_thread_target(train.sparkSession)(one), tasks)
+    scores = {d: [r for f, dd, r in results if dd == d] for d in depths}
+    mean_r2 = [sum(scores[d]) / len(scores[d]) for d in depths]
+    best = max(range(len(depths)), key=lambda i: (mean_r2[i], -depths[i]))
+    model = fit_model(train, kind, features, label, depths[best])
+    return TuneResult(model=model, depths=depths, mean_r2=mean_r2, best_depth=depths[best])
 
 
 def predict(model: PipelineModel, df: DataFrame, features: Sequence[str] = MODEL_FEATURES, keep: Sequence[str] = (KEY,)) -> DataFrame:

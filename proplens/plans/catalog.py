@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from proplens.plans import analysis, exploration, features
+from proplens.plans import analysis, exploration, features, modeling, runs, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -65,4 +65,29 @@ JOBS: dict[str, Job] = {
     "segment_sizes": analysis.segment_sizes,
     "segment_means": analysis.segment_means,
     "segment_differences": analysis.segment_differences,
+    "train_test_split": modeling.train_test_split,
+    "cross_validation_folds": modeling.cross_validation_folds,
+    "random_forest_fit": modeling.random_forest_fit,
+    "gbt_fit": modeling.gbt_fit,
+    "random_forest_tune": modeling.random_forest_tune,
+    "gbt_tune": modeling.gbt_tune,
+    "tuning_report": modeling.tuning_report,
+    "predict": modeling.predict,
+    "actual_vs_predicted": modeling.actual_vs_predicted,
+    "model_comparison": modeling.model_comparison,
+    "leak_free_model_comparison": modeling.leak_free_model_comparison,
+    "stream_ingest_listings": streams.stream_ingest_listings,
+    "stream_state_enrichment": streams.stream_state_enrichment,
+    "stream_null_counts": streams.stream_null_counts,
+    "stream_category_counts": streams.stream_category_counts,
+    "stream_describe_columns": streams.stream_describe_columns,
+    "stream_quality_report": streams.stream_quality_report,
+    "stream_linear_fit": streams.stream_linear_fit,
+    "stream_daily_state_counts": streams.stream_daily_state_counts,
+    "stream_state_price_quantiles": streams.stream_state_price_quantiles,
+    "stream_predict": streams.stream_predict,
+    "ingest_listings": runs.ingest_listings,
+    "explore_listings": runs.explore_listings,
+    "analyse_feature_table": runs.analyse_feature_table,
+    "listing_analysis_run": runs.listing_analysis_run,
 }

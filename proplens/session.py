@@ -81,3 +81,44 @@ __all__ = [
     "path_exists",
     "shared_dir",
 ]
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short hash of the files under ``paths`` (names, sizes, times).
+
+    Used to key stored models: a model is reused only while its inputs are
+    unchanged.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha256()
+    for path in sorted(paths):
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            h.update(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}\n".encode())
+    return h.hexdigest()[:20]
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    s = jvm.org.apache.hadoop.fs.Path(src)
+    d = jvm.org.apache.hadoop.fs.Path(dst)
+    fs = s.getFileSystem(conf)
+    parent = d.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    return bool(fs.rename(s, d))
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder this library wrote in the same run."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).delete(p, True)
