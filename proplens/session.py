@@ -39,12 +39,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark) + "/rdd")
 
 
+def _adaptive_broadcast(spark: SparkSession) -> bool:
+    conf = spark.conf
+    if conf.get("spark.sql.adaptive.enabled", "true").lower() != "true":
+        return False
+    limit = conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) or conf.get(
+        "spark.sql.autoBroadcastJoinThreshold", "10485760"
+    )
+    try:
+        return int(str(limit).lower().rstrip("b")) > 0
+    except ValueError:
+        return True
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking that it is small.
+    """Broadcast ``df`` only when it is known to be small.
 
-    The count runs on the small side only.  Beyond the limit the join falls
-    back to a shuffle join, where adaptive execution handles skewed keys.
+    With adaptive execution on, the join is left unhinted: once the small
+    side's stage has run, Spark broadcasts it only if its measured size is
+    under ``autoBroadcastJoinThreshold``, and otherwise keeps the shuffle
+    join (splitting skewed partitions).  Without adaptive execution the rows
+    are counted first and the hint is given only under ``max_rows``.
     """
+    if _adaptive_broadcast(df.sparkSession):
+        return df
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 
