@@ -40,22 +40,52 @@ def target_correlation(df: DataFrame, columns: Sequence[str], label: str) -> Dat
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson r of every ordered pair of columns (pairwise non-null rows),
-    from k(k+1)/2 aggregates in one pass.  Returns feature_a, feature_b, corr."""
+    """Pearson r of every ordered pair of columns over rows where both are
+    non-null (and not NaN).  Returns feature_a, feature_b, corr.
+
+    Two passes: the column means, then for each unordered pair six plain
+    sums of mean-centred values (centring keeps the sums well conditioned;
+    r does not change under a shift).  Plain sums are much cheaper per row
+    than k(k+1)/2 covariance aggregates.
+    """
+    k = len(columns)
     d = _as_double(df, columns)
-    aggs, pairs = [], []
-    for i, a in enumerate(columns):
-        for j in range(i, len(columns)):
-            b = columns[j]
-            aggs.append(guarded_corr(F.col(f"c{i}"), F.col(f"c{j}")).alias(f"r{i}_{j}"))
-            pairs.append((a, b, f"r{i}_{j}"))
+    valid = [F.when(~F.isnan(F.col(f"c{i}")), F.col(f"c{i}")) for i in range(k)]
+    means = d.agg(*[F.avg(v).alias(f"m{i}") for i, v in enumerate(valid)]).first()
+    centred = d.select(
+        *[(valid[i] - F.lit(means[f"m{i}"] if means[f"m{i}"] is not None else 0.0)).alias(f"x{i}") for i in range(k)]
+    )
+    aggs = []
+    for i in range(k):
+        for j in range(i, k):
+            xi, xj = F.col(f"x{i}"), F.col(f"x{j}")
+            both = xi.isNotNull() & xj.isNotNull()
+            a, b = F.when(both, xi), F.when(both, xj)
+            aggs += [
+                F.count(a).alias(f"n{i}_{j}"),
+                F.sum(a).alias(f"sa{i}_{j}"),
+                F.sum(b).alias(f"sb{i}_{j}"),
+                F.sum(a * a).alias(f"saa{i}_{j}"),
+                F.sum(b * b).alias(f"sbb{i}_{j}"),
+                F.sum(a * b).alias(f"sab{i}_{j}"),
+            ]
+    sums = d.sparkSession.createDataFrame([], "x int") if not aggs else centred.agg(*aggs)
+    pairs = []
+    for i in range(k):
+        for j in range(i, k):
+            n = F.col(f"n{i}_{j}").cast("double")
+            sxx = F.col(f"saa{i}_{j}") - F.col(f"sa{i}_{j}") * F.col(f"sa{i}_{j}") / n
+            syy = F.col(f"sbb{i}_{j}") - F.col(f"sb{i}_{j}") * F.col(f"sb{i}_{j}") / n
+            sxy = F.col(f"sab{i}_{j}") - F.col(f"sa{i}_{j}") * F.col(f"sb{i}_{j}") / n
+            # A constant side leaves only rounding noise in its centred sum of
+            # squares; treat anything that small, relative to it, as zero.
+            ok = (n >= 2) & (sxx > F.col(f"saa{i}_{j}") * F.lit(1e-12)) & (syy > F.col(f"sbb{i}_{j}") * F.lit(1e-12))
+            r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
+            pairs.append((columns[i], columns[j], r))
             if i != j:
-                pairs.append((b, a, f"r{i}_{j}"))
-    wide = d.agg(*aggs)
-    return wide.select(
-        F.inline(
-            F.array(*[F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col(r).alias("corr")) for a, b, r in pairs])
-        )
+                pairs.append((columns[j], columns[i], r))
+    return sums.select(
+        F.inline(F.array(*[F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r.alias("corr")) for a, b, r in pairs]))
     )
 
 

@@ -181,6 +181,20 @@ def _scaled(v: float, lo: float | None, hi: float | None) -> float | None:
     return (v - lo) / (hi - lo)
 
 
+def finalize_features(
+    df: DataFrame,
+    key: str,
+    label: str,
+    drop: Sequence[str] = (),
+    dtype: str = "float",
+    order: Sequence[str] | None = None,
+) -> DataFrame:
+    """Drop baseline indicators, put the label last and cast every column but
+    the key to ``dtype`` in one projection."""
+    cols = list(order) if order is not None else [c for c in df.columns if c not in (key, label, *drop)] + [label]
+    return df.select(col(key), *[col(c).cast(dtype).alias(c) for c in cols if c not in drop])
+
+
 def apply_preprocessing_state(
     enriched: DataFrame,
     state: DataFrame,
@@ -213,4 +227,4 @@ def apply_preprocessing_state(
     df = one_hot(df, "posted_by", POSTED_BY_LEVELS)
     df = one_hot(df, "bhk_or_rk", BHK_OR_RK_LEVELS[:1])
     df = target_mean_encode(df, means, state_col, "state_mean_encoding", default=default)
-    return df.select(col(KEY), *[col(c).cast(dtype).alias(c) for c in FEATURE_TABLE_COLUMNS])
+    return finalize_features(df, KEY, PRICE, dtype=dtype, order=FEATURE_TABLE_COLUMNS)

@@ -10,6 +10,9 @@ a time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import logging
+import math
+import time
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
@@ -39,9 +42,13 @@ from proplens.schema import (
 # Per-task memory for split statistics.  Deep trees then take more passes per
 # level instead of larger buffers; the fitted trees are the same.
 SPLIT_BUFFER_MB = 64
-# Concurrent fits of a depth search.
-SEARCH_PARALLELISM = 4
+# Concurrent fits of a depth search, and rows per training partition: small
+# tables train from one partition per fit (job overhead dominates), large ones
+# spread over as many partitions as their size needs.
+SEARCH_PARALLELISM = 6
+ROWS_PER_TRAINING_PARTITION = 200_000
 SPLIT_SEED = 20_240_101
+log = logging.getLogger("proplens.models")
 FOLD_SEED = 77_001
 _HASH_BUCKETS = 1_000_000
 
@@ -107,6 +114,11 @@ def fit_model(train: DataFrame, kind: str, features: Sequence[str] = MODEL_FEATU
     return pipe.fit(train)
 
 
+def training_partitions(n_rows: int) -> int:
+    """Partitions for a training table of ``n_rows`` rows."""
+    return max(1, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
+
+
 @dataclass
 class TuneResult:
     model: PipelineModel
@@ -143,10 +155,14 @@ def tune_depth(
 
     def one(task):
         f, d = task
+        t0 = time.perf_counter()
         model = fit_model(train.filter(col(fold_col) != f), kind, features, label, d)
-        return f, d, float(evaluator.evaluate(model.transform(train.filter(col(fold_col) == f))))
+        r2 = float(evaluator.evaluate(model.transform(train.filter(col(fold_col) == f))))
+        log.info("%s depth %d fold %d: r2 %.4f in %.1fs", kind, d, f, r2, time.perf_counter() - t0)
+        return f, d, r2
 
     tasks = [(f, d) for d in sorted(depths, reverse=True) for f in range(folds)]
+    log.info("depth search of %s: %d fits, %d at a time", kind, len(tasks), min(workers, len(tasks)))
     with ThreadPool(min(workers, len(tasks))) as pool:
         results = pool.map(inheritable_thread_target(train.sparkSession)(one), tasks)
     scores = {d: [r for f, dd, r in results if dd == d] for d in depths}

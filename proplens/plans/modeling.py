@@ -38,15 +38,16 @@ STORE_VERSION = "v1"
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    sc = df.sparkSession.sparkContext
-    n = max(sc.defaultParallelism, df.rdd.getNumPartitions())
-    return df.repartition(n)
+    """Materialise training rows in the shared folder, in partitions sized
+    for tree training."""
+    rows = cut_lineage(df)
+    n = M.training_partitions(rows.count())
+    return cut_lineage(rows.repartition(n)) if n != rows.rdd.getNumPartitions() else rows
 
 
 def split_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model rows with their split and fold, materialised in the shared folder."""
-    rows = M.assign_folds(M.train_test_split(model_rows(spark, base_dir)))
-    return cut_lineage(_spread(rows))
+    return _spread(M.assign_folds(M.train_test_split(model_rows(spark, base_dir))))
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -200,7 +201,7 @@ def leak_free_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     state = ft.fit_preprocessing_state(rows.filter(F.col("split") == "train"))
     feats = ft.apply_preprocessing_state(rows, state)
     feats = M.train_test_split(feats).drop(*REDUNDANT_FEATURES).dropna()
-    feats = cut_lineage(_spread(M.assign_folds(feats)))
+    feats = _spread(M.assign_folds(feats))
     test = feats.filter("split = 'test'")
     store = _store(spark)
     out = None
