@@ -53,6 +53,7 @@ JOBS: dict[str, Job] = {
     "preprocessing_state": features.preprocessing_state,
     "apply_preprocessing_state": features.apply_preprocessing_state,
     "prepare_feature_table": features.prepare_feature_table,
+    "finalize_features": features.finalize_features,
     "drop_redundant_features": features.drop_redundant_features,
     "assemble_features": features.assemble_features,
     "target_correlation": analysis.target_correlation,

@@ -88,6 +88,15 @@ def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return ft.apply_preprocessing_state(rows, state, dtype="float")
 
 
+def finalize_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encoded listing rows made model-ready in one projection: the baseline
+    BHK/RK indicator dropped, the label last, every column 32-bit."""
+    rows = enriched(spark, base_dir)
+    state = ft.fit_preprocessing_state(rows)
+    encoded = ft.apply_preprocessing_state(rows, state, dtype="double")
+    return ft.finalize_features(encoded, KEY, PRICE, dtype="float")
+
+
 def prepare_feature_table(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Raw listings to the numeric model table, written as Parquet."""
     path = out_path or new_run_dir(spark, "feature_table")

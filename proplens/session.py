@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Largest small side, in rows, that a job hints for broadcast.  City lists and
 # per-group statistics stay far below it; anything larger is joined by shuffle.
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,32 +39,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark) + "/rdd")
 
 
-def _adaptive_broadcast(spark: SparkSession) -> bool:
-    conf = spark.conf
-    if conf.get("spark.sql.adaptive.enabled", "true").lower() != "true":
-        return False
-    limit = conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) or conf.get(
-        "spark.sql.autoBroadcastJoinThreshold", "10485760"
-    )
-    try:
-        return int(str(limit).lower().rstrip("b")) > 0
-    except ValueError:
-        return True
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when it is known to be small.
-
-    With adaptive execution on, the join is left unhinted: once the small
-    side's stage has run, Spark broadcasts it only if its measured size is
-    under ``autoBroadcastJoinThreshold``, and otherwise keeps the shuffle
-    join (splitting skewed partitions).  Without adaptive execution the rows
-    are counted first and the hint is given only under ``max_rows``.
+    """Broadcast ``df`` only after proving it has at most ``max_rows`` rows.
+
+    At most ``max_rows + 1`` rows are fetched, so the small side is computed
+    once and its size is known before the join is planned; the join is then
+    a static broadcast hash join and the large side is never shuffled for
+    it.  Beyond the limit ``df`` is returned unchanged and the join stays a
+    shuffle join, whose skewed partitions adaptive execution splits.  Small
+    sides here are statistics (city pairs, per-group figures), never rows of
+    the fact table.
     """
-    if _adaptive_broadcast(df.sparkSession):
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
         return df
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
