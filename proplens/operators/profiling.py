@@ -115,13 +115,33 @@ def distinct_categories(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return unpivot_as_text(df, features).distinct()
 
 
+def row_fingerprint(df: DataFrame, columns: Sequence[str]):
+    """A 64-bit hash of the listed columns that equal rows share.
+
+    Each value is hashed with its null flag, so (1, null) and (null, 1)
+    differ; -0.0 is folded into 0.0 and every NaN hashes alike, matching SQL
+    equality for grouping.
+    """
+    parts = []
+    for name in columns:
+        c = col(name)
+        dtype = df.schema[name].dataType
+        if isinstance(dtype, (T.FloatType, T.DoubleType)):
+            c = F.when(c == 0, F.lit(0.0).cast(dtype)).otherwise(c)
+        parts += [c, col(name).isNull()]
+    return F.xxhash64(*parts)
+
+
 def duplicate_rows(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows that occur two or more times, equal in every column (null equals
     null, NaN equals NaN), with how often each occurs.
 
-    Counting is partially aggregated, so a row repeated many times costs one
-    row per partition in the shuffle.
+    Rows are grouped by the key and a fingerprint of the whole row, so the
+    shuffle carries two longs per distinct row and partition instead of the
+    row's text; a row repeated many times costs one shuffled row per
+    partition.
     """
     cols = list(columns or df.columns)
-    counts = df.groupBy(*[col(c) for c in cols]).agg(F.count(F.lit(1)).alias("copies"))
-    return counts.filter(F.col("copies") >= 2).select(col(key), F.col("copies").cast("bigint").alias("copies"))
+    keyed = df.select(col(key).alias("__key"), row_fingerprint(df, cols).alias("__fp"))
+    counts = keyed.groupBy("__key", "__fp").agg(F.count(F.lit(1)).alias("copies"))
+    return counts.filter(F.col("copies") >= 2).select(F.col("__key").alias(key), F.col("copies").cast("bigint").alias("copies"))
