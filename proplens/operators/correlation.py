@@ -28,65 +28,95 @@ def target_correlation(df: DataFrame, columns: Sequence[str], label: str) -> Dat
     non-null, ranked ascending (ties by name, null last).  Returns feature,
     corr, rank."""
     cols = list(dict.fromkeys([*columns, label]))
-    d = _as_double(df, cols)
     li = cols.index(label)
-    wide = d.agg(*[guarded_corr(F.col(f"c{cols.index(c)}"), F.col(f"c{li}")).alias(f"r{i}") for i, c in enumerate(columns)])
-    long = wide.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"r{i}").alias("corr")) for i, c in enumerate(columns)]))
-    )
+    pairs = [(cols.index(c), li) for c in columns]
+    r = pair_correlations(_as_double(df, cols), pairs)
+    names = F.array(*[F.lit(c) for c in cols])
+    long = r.select(names[F.col("i")].alias("feature"), "corr")
     # One row per column: ordering this small table in one task is fine.
     w = Window.orderBy(F.col("corr").asc_nulls_last(), F.col("feature"))
     return long.select("feature", "corr", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson r of every ordered pair of columns over rows where both are
-    non-null (and not NaN).  Returns feature_a, feature_b, corr.
-
-    Two passes: the column means, then for each unordered pair six plain
-    sums of mean-centred values (centring keeps the sums well conditioned;
-    r does not change under a shift).  Plain sums are much cheaper per row
-    than k(k+1)/2 covariance aggregates.
+def _pair_moment_rows(pairs: Sequence[tuple[int, int]], shift: Sequence[float]):
+    """Per Arrow batch: for each pair, the count and the five centred sums
+    over rows where both values are present, from four matrix products."""
+    import numpy as np
+    import pandas as pd
+
+    ii = np.array([i for i, _ in pairs], dtype=np.int64)
+    jj = np.array([j for _, j in pairs], dtype=np.int64)
+    centre = np.asarray(shift, dtype=np.float64)
+
+    def run(batches):
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=np.float64, na_value=np.nan) - centre
+            m = ~np.isnan(x)
+            z = np.where(m, x, 0.0)
+            mf = m.astype(np.float64)
+            n = mf.T @ mf
+            s1 = z.T @ mf
+            s2 = (z * z).T @ mf
+            sab = z.T @ z
+            yield pd.DataFrame(
+                {
+                    "i": ii.astype(np.int32),
+                    "j": jj.astype(np.int32),
+                    "n": n[ii, jj],
+                    "sa": s1[ii, jj],
+                    "sb": s1[jj, ii],
+                    "saa": s2[ii, jj],
+                    "sbb": s2[jj, ii],
+                    "sab": sab[ii, jj],
+                }
+            )
+
+    return run
+
+
+def pair_correlations(d: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """Pearson r for index pairs of the double columns c0, c1, ... of ``d``,
+    over rows where both sides are non-null and not NaN.
+
+    A first narrow pass takes the column means; values are centred on them
+    (r is shift invariant; centring keeps the sums well conditioned).  Each
+    Arrow batch then yields, per pair, the count and five sums from four
+    k-by-k matrix products, and a grouped sum over batches finishes the job.
+    One pass, vectorised, with a shuffle of one row per pair and batch.
+    Returns (i, j, corr).
     """
-    k = len(columns)
-    d = _as_double(df, columns)
+    k = len(d.columns)
     valid = [F.when(~F.isnan(F.col(f"c{i}")), F.col(f"c{i}")) for i in range(k)]
     means = d.agg(*[F.avg(v).alias(f"m{i}") for i, v in enumerate(valid)]).first()
-    centred = d.select(
-        *[(valid[i] - F.lit(means[f"m{i}"] if means[f"m{i}"] is not None else 0.0)).alias(f"x{i}") for i in range(k)]
-    )
-    aggs = []
-    for i in range(k):
-        for j in range(i, k):
-            xi, xj = F.col(f"x{i}"), F.col(f"x{j}")
-            both = xi.isNotNull() & xj.isNotNull()
-            a, b = F.when(both, xi), F.when(both, xj)
-            aggs += [
-                F.count(a).alias(f"n{i}_{j}"),
-                F.sum(a).alias(f"sa{i}_{j}"),
-                F.sum(b).alias(f"sb{i}_{j}"),
-                F.sum(a * a).alias(f"saa{i}_{j}"),
-                F.sum(b * b).alias(f"sbb{i}_{j}"),
-                F.sum(a * b).alias(f"sab{i}_{j}"),
-            ]
-    sums = d.sparkSession.createDataFrame([], "x int") if not aggs else centred.agg(*aggs)
-    pairs = []
-    for i in range(k):
-        for j in range(i, k):
-            n = F.col(f"n{i}_{j}").cast("double")
-            sxx = F.col(f"saa{i}_{j}") - F.col(f"sa{i}_{j}") * F.col(f"sa{i}_{j}") / n
-            syy = F.col(f"sbb{i}_{j}") - F.col(f"sb{i}_{j}") * F.col(f"sb{i}_{j}") / n
-            sxy = F.col(f"sab{i}_{j}") - F.col(f"sa{i}_{j}") * F.col(f"sb{i}_{j}") / n
-            # A constant side leaves only rounding noise in its centred sum of
-            # squares; treat anything that small, relative to it, as zero.
-            ok = (n >= 2) & (sxx > F.col(f"saa{i}_{j}") * F.lit(1e-12)) & (syy > F.col(f"sbb{i}_{j}") * F.lit(1e-12))
-            r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
-            pairs.append((columns[i], columns[j], r))
-            if i != j:
-                pairs.append((columns[j], columns[i], r))
-    return sums.select(
-        F.inline(F.array(*[F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r.alias("corr")) for a, b, r in pairs]))
+    shift = [means[f"m{i}"] if means[f"m{i}"] is not None else 0.0 for i in range(k)]
+    schema = "i int, j int, n double, sa double, sb double, saa double, sbb double, sab double"
+    parts = d.select(*[F.col(f"c{i}") for i in range(k)]).mapInPandas(_pair_moment_rows(pairs, shift), schema)
+    sums = parts.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ["n", "sa", "sb", "saa", "sbb", "sab"]])
+    n = F.col("n")
+    sxx = F.col("saa") - F.try_divide(F.col("sa") * F.col("sa"), n)
+    syy = F.col("sbb") - F.try_divide(F.col("sb") * F.col("sb"), n)
+    sxy = F.col("sab") - F.try_divide(F.col("sa") * F.col("sb"), n)
+    # A constant side leaves only rounding noise in its centred sum of
+    # squares; treat anything that small, relative to it, as zero.
+    ok = (n >= 2) & (sxx > F.col("saa") * F.lit(1e-12)) & (syy > F.col("sbb") * F.lit(1e-12))
+    r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(sxy, F.sqrt(sxx * syy)))))
+    found = sums.select("i", "j", r.alias("corr"))
+    every = d.sparkSession.createDataFrame([(i, j) for i, j in pairs], "i int, j int")
+    return every.join(F.broadcast(found), ["i", "j"], "left")
+
+
+def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson r of every ordered pair of columns over rows where both are
+    non-null (and not NaN).  Returns feature_a, feature_b, corr."""
+    k = len(columns)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    r = pair_correlations(_as_double(df, columns), pairs)
+    names = F.array(*[F.lit(c) for c in columns])
+    upper = r.select(names[F.col("i")].alias("feature_a"), names[F.col("j")].alias("feature_b"), "corr")
+    lower = r.filter(F.col("i") != F.col("j")).select(
+        names[F.col("j")].alias("feature_a"), names[F.col("i")].alias("feature_b"), "corr"
     )
+    return upper.unionByName(lower)
 
 
 def _complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -123,10 +153,10 @@ def _join_ranks(rows: DataFrame, rank_map: DataFrame, columns: Sequence[str], ke
 
 def _rank_corr(ranked_rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     li = list(columns).index(label)
-    wide = ranked_rows.agg(*[guarded_corr(F.col(f"r_{i}"), F.col(f"r_{li}")).alias(f"c{i}") for i in range(len(columns))])
-    return wide.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"c{i}").alias("corr")) for i, c in enumerate(columns)]))
-    )
+    ranks = ranked_rows.select(*[F.col(f"r_{i}").alias(f"c{i}") for i in range(len(columns))])
+    r = pair_correlations(ranks, [(i, li) for i in range(len(columns))])
+    names = F.array(*[F.lit(c) for c in columns])
+    return r.select(names[F.col("i")].alias("feature"), "corr")
 
 
 def spearman_correlation(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
@@ -138,7 +168,7 @@ def spearman_correlation(df: DataFrame, columns: Sequence[str], label: str) -> D
     Returns feature, corr.
     """
     cols = list(dict.fromkeys([*columns, label]))
-    rows = cut_lineage(_complete_rows(df, cols))
+    rows = cut_lineage(_complete_rows(df, cols), "complete_rows")
     long = _unpivot(rows, cols)
     ranked = rank_offsets(value_counts(long, F.col("v"), [F.col("feature")]), 1)
     rank_map = ranked.select(
@@ -151,7 +181,7 @@ def spearman_correlation(df: DataFrame, columns: Sequence[str], label: str) -> D
 
 
 def approx_spearman_correlation(
-    df: DataFrame, columns: Sequence[str], label: str, buckets: int = 1000, accuracy: int = 100_000
+    df: DataFrame, columns: Sequence[str], label: str, buckets: int = 1000, accuracy: int = 20_000
 ) -> DataFrame:
     """Spearman correlation from approximate ranks.
 
@@ -172,7 +202,7 @@ def approx_spearman_correlation(
     bucketed = Bucketizer(
         splitsArray=splits, inputCols=[f"c{i}" for i in range(len(cols))], outputCols=[f"b_{i}" for i in range(len(cols))]
     ).transform(rows)
-    bucketed = cut_lineage(bucketed)
+    bucketed = cut_lineage(bucketed, "bucketed_rows")
     long = bucketed.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"b_{i}").alias("v")) for i, c in enumerate(cols)]))
     )

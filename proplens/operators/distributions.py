@@ -20,6 +20,7 @@ from proplens.operators.ranks import approx_quantiles, exact_quantiles, ranked_v
 from proplens.session import bounded_broadcast
 
 QUARTILES = (0.25, 0.5, 0.75)
+KDE_CHUNK = 50
 QUARTILE_NAMES = ("q1", "median", "q3")
 
 
@@ -239,23 +240,30 @@ def kernel_density(
     else:
         weighted = vals.select("v", F.lit(1.0).alias("w"))
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    sums = weighted.agg(
-        *[
-            F.sum(F.col("w") * F.exp(-0.5 * F.pow((F.lit(g) - F.col("v")) / F.lit(h), 2))).alias(f"d{i}")
-            for i, g in enumerate(grid)
-        ]
-    )
-    long = sums.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("point"), F.lit(g).alias("x"), (F.col(f"d{i}") * F.lit(norm)).alias("density"))
-                    for i, g in enumerate(grid)
-                ]
+    # Grid points are summed in chunks so each aggregate stays narrow enough
+    # for generated code; each chunk re-reads only the one value column.
+    parts = []
+    for start in range(0, points, KDE_CHUNK):
+        chunk = list(enumerate(grid))[start : start + KDE_CHUNK]
+        sums = weighted.agg(
+            *[F.sum(F.col("w") * F.exp(-0.5 * F.pow((F.lit(g) - F.col("v")) / F.lit(h), 2))).alias(f"d{i}") for i, g in chunk]
+        )
+        parts.append(
+            sums.select(
+                F.inline(
+                    F.array(
+                        *[
+                            F.struct(F.lit(i).alias("point"), F.lit(g).alias("x"), (F.col(f"d{i}") * F.lit(norm)).alias("density"))
+                            for i, g in chunk
+                        ]
+                    )
+                )
             )
         )
-    )
-    return long
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:

@@ -41,14 +41,14 @@ def rank_offsets(counts: DataFrame, ngroups: int, partitions: int | None = None)
     """Adds ``before`` (rows of the group with a smaller value) and ``n``.
 
     ``counts`` has columns g0..g{ngroups-1}, v, cnt with one row per distinct
-    (group, value).  The range-partitioned copy is checkpointed to the shared
-    folder so that the partition numbers used for the offsets and for the
-    local running sums are the same data.
+    (group, value).  The range-partitioned copy, with its partition number
+    as a column, is written to the shared folder, so the offsets and the
+    local running sums read the same partition numbers.
     """
     gnames = [f"g{i}" for i in range(ngroups)]
     p = partitions or _partitions(counts)
     ranged = counts.repartitionByRange(p, *gnames, "v").withColumn("pid", F.spark_partition_id())
-    ranged = cut_lineage(ranged)
+    ranged = cut_lineage(ranged, "rank_table")
 
     totals = ranged.groupBy("pid", *gnames).agg(F.sum("cnt").alias("t"))
     w_groups = Window.partitionBy(*gnames).orderBy("pid")

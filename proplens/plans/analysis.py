@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from proplens.operators import correlation as corr
 from proplens.operators import segments as seg
-from proplens.plans.features import drop_redundant_features, feature_table
-from proplens.schema import FEATURE_TABLE_COLUMNS, FEATURES_NO_LABEL, KEY, MODEL_FEATURES, PRICE
+from proplens.plans.features import feature_table
+from proplens.schema import FEATURE_TABLE_COLUMNS, FEATURES_NO_LABEL, KEY, MODEL_FEATURES, PRICE, REDUNDANT_FEATURES
+from proplens.session import cut_lineage
+
+
+def written_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature table written once to the shared folder, for analyses
+    that read it in several passes."""
+    return cut_lineage(feature_table(spark, base_dir), "feature_table")
 
 
 def target_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson r of each feature-table column with the price label, ranked."""
-    return corr.target_correlation(feature_table(spark, base_dir), FEATURE_TABLE_COLUMNS, PRICE)
+    return corr.target_correlation(written_feature_table(spark, base_dir), FEATURE_TABLE_COLUMNS, PRICE)
 
 
 def spearman_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -22,22 +29,23 @@ def spearman_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_spearman_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spearman r from sketch-based ranks, for very large tables."""
-    return corr.approx_spearman_correlation(feature_table(spark, base_dir), FEATURE_TABLE_COLUMNS, PRICE)
+    return corr.approx_spearman_correlation(written_feature_table(spark, base_dir), FEATURE_TABLE_COLUMNS, PRICE)
 
 
 def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson r of every ordered pair of feature-table columns."""
-    return corr.correlation_matrix(feature_table(spark, base_dir), FEATURE_TABLE_COLUMNS)
+    return corr.correlation_matrix(written_feature_table(spark, base_dir), FEATURE_TABLE_COLUMNS)
 
 
 def drop_weak_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model features whose correlation with price is below 0.05 in size."""
-    return corr.weak_features(drop_redundant_features(spark, base_dir), MODEL_FEATURES, PRICE, 0.05)
+    table = written_feature_table(spark, base_dir).drop(*REDUNDANT_FEATURES)
+    return corr.weak_features(table, MODEL_FEATURES, PRICE, 0.05)
 
 
 def correlation_feature_pruning(spark: SparkSession, base_dir: str) -> DataFrame:
     """Redundant features chosen by a 0.9 correlation threshold."""
-    return corr.redundant_features(feature_table(spark, base_dir), FEATURES_NO_LABEL, 0.9)
+    return corr.redundant_features(written_feature_table(spark, base_dir), FEATURES_NO_LABEL, 0.9)
 
 
 def target_segments(spark: SparkSession, base_dir: str) -> DataFrame:

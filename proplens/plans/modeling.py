@@ -40,9 +40,9 @@ STORE_VERSION = "v1"
 def _spread(df: DataFrame) -> DataFrame:
     """Materialise training rows in the shared folder, in partitions sized
     for tree training."""
-    rows = cut_lineage(df)
+    rows = cut_lineage(df, "training_rows")
     n = M.training_partitions(rows.count())
-    return cut_lineage(rows.repartition(n)) if n != rows.rdd.getNumPartitions() else rows
+    return cut_lineage(rows.repartition(n), "training_rows") if n != rows.rdd.getNumPartitions() else rows
 
 
 def split_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def index_rows(df: DataFrame, key: str = KEY) -> DataFrame:
 
 def actual_vs_predicted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test rows of the tuned forest numbered by listing_id for a chart."""
-    rows = cut_lineage(random_forest_tune(spark, base_dir))
+    rows = cut_lineage(random_forest_tune(spark, base_dir), "scored_test_rows")
     out = index_rows(rows)
     return out.select(
         F.col("index").cast("bigint").alias("index"),

@@ -32,13 +32,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/proplens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext`` checkpoints at the shared folder if not done yet."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(spark) + "/rdd")
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after proving it has at most ``max_rows`` rows.
 
@@ -56,14 +49,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the copy.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
 
-    Used before multi-pass work (model searches, streaming state) so that a
-    lost executor re-reads the checkpoint instead of recomputing the plan.
+    Used before multi-pass work (model searches, rank tables) so that later
+    passes, and any task retried after a lost executor, read the table
+    instead of recomputing the plan.  The input is computed once, and the
+    table read back carries file statistics the planner can size.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_path(path: str) -> str:
@@ -82,7 +79,6 @@ __all__ = [
     "BROADCAST_ROW_LIMIT",
     "bounded_broadcast",
     "cut_lineage",
-    "ensure_checkpoint_dir",
     "local_path",
     "new_run_dir",
     "path_exists",

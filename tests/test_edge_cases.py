@@ -245,3 +245,10 @@ def test_lookup_join_fans_out_and_keeps_unmatched(spark):
     got = sorted((r.listing_id, r.state) for r in address_to_state(lst, pairs, drop=()).collect())
     assert got == [(1, "S1"), (1, "S1 "), (2, "Other"), (3, "Other"), (4, "Other")]
     assert F is not None
+
+
+def test_correlation_with_an_all_null_column(spark):
+    df = spark.createDataFrame([(1.0, None, 2.0), (2.0, None, 3.0), (3.0, None, 5.0)], "a double, b double, y double")
+    got = {(r.feature_a, r.feature_b): r.corr for r in correlation.correlation_matrix(df, ["a", "b", "y"]).collect()}
+    assert got[("a", "b")] is None and got[("b", "b")] is None
+    assert got[("a", "y")] == pytest.approx(0.9819805, abs=1e-6)
