@@ -20,6 +20,11 @@ from proplens.operators.models import TuneResult
 from proplens.session import delete_path, path_exists, rename
 
 
+# One loaded copy of each stored model per process: loading again would keep
+# several copies of the same trees on the driver.
+_LOADED: dict[str, TuneResult] = {}
+
+
 class ModelStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -30,11 +35,15 @@ class ModelStore:
 
     def load(self, key: str) -> TuneResult | None:
         d = self._dir(key)
+        if d in _LOADED:
+            return _LOADED[d]
         if not path_exists(self.spark, d + "/_DONE"):
             return None
         meta = json.loads(self.spark.read.text(d + "/meta.json").first()[0])
         model = PipelineModel.load(d + "/model")
-        return TuneResult(model=model, depths=meta["depths"], mean_r2=meta["mean_r2"], best_depth=meta["best_depth"])
+        result = TuneResult(model=model, depths=meta["depths"], mean_r2=meta["mean_r2"], best_depth=meta["best_depth"])
+        _LOADED[d] = result
+        return result
 
     def save(self, key: str, result: TuneResult) -> None:
         tmp = f"{self.root}/.tmp-{uuid.uuid4().hex}"
@@ -42,6 +51,7 @@ class ModelStore:
         meta = {"depths": result.depths, "mean_r2": result.mean_r2, "best_depth": result.best_depth}
         self.spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(tmp + "/meta.json")
         self.spark.createDataFrame([("ok",)], "value string").coalesce(1).write.text(tmp + "/_DONE")
+        _LOADED[self._dir(key)] = result
         if path_exists(self.spark, self._dir(key)) or not rename(self.spark, tmp, self._dir(key)):
             # Another run stored the same key first; its model is equivalent,
             # so the copy this run wrote is removed.

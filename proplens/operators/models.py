@@ -10,6 +10,7 @@ a time.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import gc
 import logging
 import math
 import time
@@ -114,6 +115,25 @@ def fit_model(train: DataFrame, kind: str, features: Sequence[str] = MODEL_FEATU
     return pipe.fit(train)
 
 
+def _memory_mb(text: str) -> int:
+    t = text.strip().lower()
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    if t and t[-1] == "b":
+        t = t[:-1]
+    if t and t[-1] in units:
+        return int(float(t[:-1]) * units[t[-1]])
+    return int(int(t) / (1024 * 1024))
+
+
+def search_parallelism(spark) -> int:
+    """Concurrent fits of a search.  Spark builds the trees on the driver, so
+    the count follows the driver's heap (one deep 100-tree fit per 256 MB),
+    capped by the cores and ``SEARCH_PARALLELISM``."""
+    heap = _memory_mb(spark.conf.get("spark.driver.memory", "1g"))
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(SEARCH_PARALLELISM, cores, heap // 256))
+
+
 def training_partitions(n_rows: int) -> int:
     """Partitions for a training table of ``n_rows`` rows."""
     return max(1, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
@@ -150,14 +170,16 @@ def tune_depth(
     """
     depths = list(depths)
     evaluator = RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="r2")
-    sc = train.sparkSession.sparkContext
-    workers = parallelism or max(1, min(SEARCH_PARALLELISM, sc.defaultParallelism))
+    workers = parallelism or search_parallelism(train.sparkSession)
 
     def one(task):
         f, d = task
         t0 = time.perf_counter()
         model = fit_model(train.filter(col(fold_col) != f), kind, features, label, d)
         r2 = float(evaluator.evaluate(model.transform(train.filter(col(fold_col) == f))))
+        # Trees live on the driver: drop this fold's model before the next fit.
+        del model
+        gc.collect()
         log.info("%s depth %d fold %d: r2 %.4f in %.1fs", kind, d, f, r2, time.perf_counter() - t0)
         return f, d, r2
 
