@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from proplens.functions.columns import city_token
 from proplens.operators import cleaning, correlation, distributions, features, profiling, segments
@@ -244,7 +243,6 @@ def test_lookup_join_fans_out_and_keeps_unmatched(spark):
     pairs = lookup_union({"a": l1, "b": l2})
     got = sorted((r.listing_id, r.state) for r in address_to_state(lst, pairs, drop=()).collect())
     assert got == [(1, "S1"), (1, "S1 "), (2, "Other"), (3, "Other"), (4, "Other")]
-    assert F is not None
 
 
 def test_correlation_with_an_all_null_column(spark):

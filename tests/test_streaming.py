@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from proplens.operators import cleaning, distributions, profiling
 from proplens.operators.enrich import address_to_state, lookup_union
 from proplens.operators.quality import quality_report
-from proplens.schema import CATEGORY_FEATURES, LISTING_COLUMNS
+from proplens.schema import CATEGORY_FEATURES
 from proplens.sources.tables import read_city_lists, read_listings
 from proplens.streaming import jobs
 
@@ -86,4 +86,3 @@ def test_enrichment_and_daily_counts(spark, sf0001):
     quant = {r.state: r.n for r in jobs.state_price_quantiles(spark, feed, pairs, f"{out}/q").collect()}
     want = {r.state: r["count"] for r in batch.filter(F.col("price_in_lacs").isNotNull()).groupBy("state").count().collect()}
     assert quant == want
-    assert LISTING_COLUMNS
