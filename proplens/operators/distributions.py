@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from proplens.functions.columns import col, guarded_corr
 from proplens.operators.ranks import approx_quantiles, exact_quantiles, ranked_values, quantiles_from_ranks
-from proplens.session import bounded_broadcast
+from proplens.session import bounded_broadcast, small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 KDE_CHUNK = 50
@@ -45,45 +45,60 @@ def box_stats(
     ``approx``).  A whisker is the most extreme value within its fence, and
     never lies inside the box.  ``n_outliers`` counts rows beyond the whiskers.
 
-    Returns groups..., n, q1, median, q3, whisker_low, whisker_high, n_outliers.
+    The per-group figures are small (one row per group) and are held as
+    local tables once computed, so the distinct-value table is read a fixed
+    number of times.  Returns groups..., n, q1, median, q3, whisker_low,
+    whisker_high, n_outliers.
     """
     gcols = [col(g) for g in groups]
     gnames = [f"g{i}" for i in range(len(groups))] or ["g0"]
+    glist = gcols or [F.lit("__all")]
     v = col(value).cast("double")
     v = F.when(~F.isnan(v), v)
+    ranked = None
     if approx:
-        q = _fences(approx_quantiles(df, v, gcols, QUARTILES, QUARTILE_NAMES, accuracy), k)
-        qb = bounded_broadcast(q)
-        base = df.select(*[c.alias(n) for c, n in zip(gcols or [F.lit("__all")], gnames)], v.alias("v"))
-        base = base.filter(F.col("v").isNotNull()).withColumn("cnt", F.lit(1))
-        left = base
+        q = approx_quantiles(df, v, gcols, QUARTILES, QUARTILE_NAMES, accuracy)
+        base = df.select(*[c.alias(n) for c, n in zip(glist, gnames)], v.alias("v"))
+        left = base.filter(F.col("v").isNotNull()).withColumn("cnt", F.lit(1))
     else:
-        glist = gcols or [F.lit("__all")]
-        ranked = ranked_values(df, v, glist)
-        q = _fences(quantiles_from_ranks(ranked, len(glist), QUARTILES, QUARTILE_NAMES), k)
-        qb = bounded_broadcast(q)
+        ranked = ranked_values(df, v, glist).persist()
+        q = quantiles_from_ranks(ranked, len(glist), QUARTILES, QUARTILE_NAMES)
         left = ranked
-    qb = qb.select(*[F.col(g).alias("q_" + g) for g in gnames], "lf", "uf")
-    cond = [F.col(g).eqNullSafe(F.col("q_" + g)) for g in gnames]
-    j = left.select(*gnames, "v", "cnt").join(qb, cond, "inner")
-    agg = j.groupBy(*["q_" + g for g in gnames]).agg(
-        F.min(F.when(F.col("v") >= F.col("lf"), F.col("v"))).alias("min_in"),
-        F.max(F.when(F.col("v") <= F.col("uf"), F.col("v"))).alias("max_in"),
-        F.sum(F.when((F.col("v") < F.col("lf")) | (F.col("v") > F.col("uf")), F.col("cnt")).otherwise(0)).alias("n_out"),
-    )
-    ab = bounded_broadcast(agg)
-    res = q.join(ab, [F.col(g).eqNullSafe(F.col("q_" + g)) for g in gnames], "inner")
-    out_groups = [F.col(f"g{i}").alias(name) for i, name in enumerate(groups)]
-    return res.select(
-        *out_groups,
-        F.col("n").cast("bigint").alias("n"),
-        "q1",
-        "median",
-        "q3",
-        F.least(F.col("q1"), F.col("min_in")).alias("whisker_low"),
-        F.greatest(F.col("q3"), F.col("max_in")).alias("whisker_high"),
-        F.col("n_out").cast("bigint").alias("n_outliers"),
-    )
+    try:
+        q = _fences(q, k)
+        q_local = small_table(q)
+        if q_local is not None:
+            q = q_local
+        qb = bounded_broadcast(q.select(*[F.col(g).alias("q_" + g) for g in gnames], "lf", "uf"))
+        cond = [F.col(g).eqNullSafe(F.col("q_" + g)) for g in gnames]
+        j = left.select(*gnames, "v", "cnt").join(qb, cond, "inner")
+        agg = j.groupBy(*["q_" + g for g in gnames]).agg(
+            F.min(F.when(F.col("v") >= F.col("lf"), F.col("v"))).alias("min_in"),
+            F.max(F.when(F.col("v") <= F.col("uf"), F.col("v"))).alias("max_in"),
+            F.sum(F.when((F.col("v") < F.col("lf")) | (F.col("v") > F.col("uf")), F.col("cnt")).otherwise(0)).alias("n_out"),
+        )
+        agg_local = small_table(agg)
+        if q_local is None or agg_local is None:
+            # Very many groups: the result stays distributed and is computed
+            # later from the written rank table (the cache is only a speed-up).
+            agg_side = agg
+        else:
+            agg_side = F.broadcast(agg_local)
+        res = q.join(agg_side, [F.col(g).eqNullSafe(F.col("q_" + g)) for g in gnames], "inner")
+        out_groups = [F.col(f"g{i}").alias(name) for i, name in enumerate(groups)]
+        return res.select(
+            *out_groups,
+            F.col("n").cast("bigint").alias("n"),
+            "q1",
+            "median",
+            "q3",
+            F.least(F.col("q1"), F.col("min_in")).alias("whisker_low"),
+            F.greatest(F.col("q3"), F.col("max_in")).alias("whisker_high"),
+            F.col("n_out").cast("bigint").alias("n_outliers"),
+        )
+    finally:
+        if ranked is not None:
+            ranked.unpersist()
 
 
 def box_outliers(

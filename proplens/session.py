@@ -32,6 +32,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/proplens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def small_table(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame | None:
+    """``df`` computed once and held as a local table if it has at most
+    ``max_rows`` rows (statistics, never fact rows); otherwise None."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after proving it has at most ``max_rows`` rows.
 
@@ -43,10 +52,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     sides here are statistics (city pairs, per-group figures), never rows of
     the fact table.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+    local = small_table(df, max_rows)
+    return df if local is None else F.broadcast(local)
 
 
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
