@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from proplens.functions.columns import col
 from proplens.operators.ranks import rank_offsets, value_counts
-from proplens.session import BROADCAST_ROW_LIMIT, cut_lineage
+from proplens.session import BROADCAST_ROW_LIMIT, cut_lineage, small_table
 
 
 def _as_double(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -134,6 +134,12 @@ def _unpivot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _materialise(df: DataFrame, name: str) -> DataFrame:
+    """A local table when small, else a table written to the shared folder."""
+    local = small_table(df)
+    return local if local is not None else cut_lineage(df, name)
+
+
 def _join_ranks(rows: DataFrame, rank_map: DataFrame, columns: Sequence[str], key_of) -> DataFrame:
     """Attach ``r_<c>`` to each row from the (feature, key, avg_rank) map.
 
@@ -174,6 +180,8 @@ def spearman_correlation(df: DataFrame, columns: Sequence[str], label: str) -> D
     rank_map = ranked.select(
         F.col("g0").alias("feature"), F.col("v").alias("key"), (F.col("before") + (F.col("cnt") + 1) / 2.0).alias("avg_rank")
     )
+    # Read once per column below: materialise it instead of recomputing.
+    rank_map = _materialise(rank_map, "rank_map")
     idx = {c: i for i, c in enumerate(cols)}
     joined = _join_ranks(rows, rank_map, cols, lambda c: F.col(f"c{idx[c]}"))
     out = _rank_corr(joined, cols, label)
@@ -181,7 +189,7 @@ def spearman_correlation(df: DataFrame, columns: Sequence[str], label: str) -> D
 
 
 def approx_spearman_correlation(
-    df: DataFrame, columns: Sequence[str], label: str, buckets: int = 1000, accuracy: int = 20_000
+    df: DataFrame, columns: Sequence[str], label: str, buckets: int = 256, accuracy: int = 10_000
 ) -> DataFrame:
     """Spearman correlation from approximate ranks.
 
@@ -214,6 +222,7 @@ def approx_spearman_correlation(
         F.col("v").alias("key"),
         (F.coalesce(F.sum("cnt").over(w), F.lit(0)) + (F.col("cnt") + 1) / 2.0).alias("avg_rank"),
     )
+    rank_map = _materialise(rank_map, "bucket_ranks")
     idx = {c: i for i, c in enumerate(cols)}
     joined = _join_ranks(bucketed, rank_map, cols, lambda c: F.col(f"b_{idx[c]}"))
     out = _rank_corr(joined, cols, label)
