@@ -45,6 +45,7 @@ JOBS: dict[str, Job] = {
     "approx_state_price_profile": exploration.approx_state_price_profile,
     "state_price_outliers": exploration.state_price_outliers,
     "distinct_categories": exploration.distinct_categories,
+    "state_price_trend": exploration.state_price_trend,
     "log_transform": features.log_transform,
     "minmax_scale": features.minmax_scale,
     "one_hot_encode": features.one_hot_encode,

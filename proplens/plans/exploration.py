@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proplens.functions.columns import city_token
+from proplens.functions.columns import city_token, unix_day
 from proplens.operators import cleaning, distributions, enrich, profiling
 from proplens.plans.inputs import city_pairs, cleaned, enriched, listings
 from proplens.schema import AREA, BEDROOMS, CATEGORY_FEATURES, KEY, PRICE, PROFILE_FEATURES
@@ -178,5 +178,14 @@ def state_price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return distributions.box_outliers(df, stats, PRICE, ["state"], [KEY, "state", PRICE])
 
 
+def state_price_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly price quartiles per state by UTC month of listing, on cleaned,
+    enriched listings: how asking prices move over time in each state.
+    Rows without a listing time or a price are left out."""
+    df = enriched(spark, base_dir).withColumn("month", F.trunc(unix_day("listed_at"), "month"))
+    stats = distributions.box_stats(df.filter(F.col("month").isNotNull()), PRICE, ["state", "month"])
+    return stats.select("state", "month", "n", "q1", "median", "q3")
+
+
 def distinct_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.distinct_categories(enriched(spark, base_dir), ["posted_by", "bhk_or_rk"])
