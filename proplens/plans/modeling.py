@@ -34,6 +34,7 @@ from proplens.session import cut_lineage, fingerprint, shared_dir
 from proplens.sources.tables import table_path
 
 MODELS = ("random_forest", "gbt")
+SINGLE_FIT_MIN_ROWS = 20_000
 STORE_VERSION = "v1"
 
 
@@ -68,7 +69,14 @@ def _scored(model, test: DataFrame) -> DataFrame:
 
 def _fit_and_score(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
     rows = split_rows(spark, base_dir)
-    model = M.fit_model(rows.filter("split = 'train'"), kind)
+    train = rows.filter("split = 'train'")
+    # A lone fit has the cluster to itself: one partition per core, with at
+    # least SINGLE_FIT_MIN_ROWS rows each so small tables stay in one task.
+    n = train.count()
+    parts = max(1, min(spark.sparkContext.defaultParallelism, n // SINGLE_FIT_MIN_ROWS))
+    if parts > train.rdd.getNumPartitions():
+        train = train.repartition(parts)
+    model = M.fit_model(train, kind)
     return _scored(model, rows.filter("split = 'test'"))
 
 
