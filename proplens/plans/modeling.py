@@ -43,7 +43,9 @@ def _spread(df: DataFrame) -> DataFrame:
     for tree training."""
     rows = cut_lineage(df, "training_rows")
     n = M.training_partitions(rows.count())
-    return cut_lineage(rows.repartition(n), "training_rows") if n != rows.rdd.getNumPartitions() else rows
+    if n > rows.rdd.getNumPartitions():
+        rows = cut_lineage(rows.repartition(n), "training_rows")
+    return rows
 
 
 def split_rows(spark: SparkSession, base_dir: str) -> DataFrame:
