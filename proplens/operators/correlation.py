@@ -136,7 +136,7 @@ def _unpivot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _materialise(df: DataFrame, name: str) -> DataFrame:
     """A local table when small, else a table written to the shared folder."""
-    local = small_table(df)
+    local = small_table(df, count_first=True)
     return local if local is not None else cut_lineage(df, name)
 
 

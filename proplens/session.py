@@ -32,20 +32,29 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/proplens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def small_table(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame | None:
+def small_table(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, count_first: bool = False) -> DataFrame | None:
     """``df`` held as a local table if it has at most ``max_rows`` rows
-    (statistics, never fact rows); otherwise None.  Rows are counted first,
-    stopping past the limit, so a large table is never pulled in."""
-    if df.limit(max_rows + 1).count() > max_rows:
+    (statistics, never fact rows); otherwise None.
+
+    At most ``max_rows + 1`` rows are fetched, in one job.  With
+    ``count_first`` (for tables that are often large) the rows are counted
+    first, stopping past the limit, so a large table is never pulled in.
+    """
+    if count_first:
+        if df.limit(max_rows + 1).count() > max_rows:
+            return None
+        return df.sparkSession.createDataFrame(df.collect(), df.schema)
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
         return None
-    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+    return df.sparkSession.createDataFrame(rows, df.schema)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after proving it has at most ``max_rows`` rows.
 
-    The rows are counted (stopping past the limit) and only a small side is
-    fetched, so its size is known before the join is planned; the join is then
+    At most ``max_rows + 1`` rows are fetched, so the small side is computed
+    once and its size is known before the join is planned; the join is then
     a static broadcast hash join and the large side is never shuffled for
     it.  Beyond the limit ``df`` is returned unchanged and the join stays a
     shuffle join, whose skewed partitions adaptive execution splits.  Small
