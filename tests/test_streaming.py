@@ -1,6 +1,7 @@
 """Streaming jobs: restarts lose nothing and final results equal batch jobs."""
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -34,10 +35,10 @@ def feed(spark, sf0001):
 
 
 def _arrive(part_dir, feed_dir, name):
-    """Move the Parquet file this test wrote into the watched feed folder."""
+    """Copy the Parquet file this test wrote into the watched feed folder."""
     files = [f for f in os.listdir(part_dir) if f.endswith(".parquet")]
     for j, f in enumerate(files):
-        os.rename(os.path.join(part_dir, f), os.path.join(feed_dir, f"{name}-{j}.parquet"))
+        shutil.copyfile(os.path.join(part_dir, f), os.path.join(feed_dir, f"{name}-{j}.parquet"))
 
 
 def test_ingest_restart_is_exactly_once(spark, feed, sf0001):
@@ -86,3 +87,35 @@ def test_enrichment_and_daily_counts(spark, sf0001):
     quant = {r.state: r.n for r in jobs.state_price_quantiles(spark, feed, pairs, f"{out}/q").collect()}
     want = {r.state: r["count"] for r in batch.filter(F.col("price_in_lacs").isNotNull()).groupBy("state").count().collect()}
     assert quant == want
+
+
+def test_enrichment_and_scoring_restart(spark, feed, sf0001):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.regression import RandomForestRegressor
+    from pyspark.ml.feature import VectorAssembler
+
+    from proplens.operators import features as ft
+    from proplens.operators import models as M
+    from proplens.schema import MODEL_FEATURES
+
+    pairs = lookup_union(read_city_lists(spark, sf0001))
+    src = tempfile.mkdtemp(prefix="src2-")
+    out = tempfile.mkdtemp(prefix="enrich2-")
+    enriched = address_to_state(cleaning.drop_outliers(read_listings(spark, sf0001)), pairs)
+    state = ft.fit_preprocessing_state(enriched)
+    train = ft.apply_preprocessing_state(enriched, state).dropna()
+    model = Pipeline(
+        stages=[VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features"), RandomForestRegressor(labelCol="price_in_lacs", numTrees=5, seed=3)]
+    ).fit(train)
+    for i in range(2):
+        _arrive(feed[i], src, f"g{i}")
+    jobs.state_enrichment(spark, src, pairs, f"{out}/e", max_files_per_trigger=1)
+    jobs.score(spark, src, pairs, state, model, f"{out}/s", max_files_per_trigger=1)
+    for i in range(2, 4):
+        _arrive(feed[i], src, f"g{i}")
+    streamed = jobs.state_enrichment(spark, src, pairs, f"{out}/e", max_files_per_trigger=1)
+    assert _bag(streamed) == _bag(enriched, streamed.columns)
+    scored = jobs.score(spark, src, pairs, state, model, f"{out}/s", max_files_per_trigger=1)
+    allrows = ft.apply_preprocessing_state(address_to_state(read_listings(spark, sf0001), pairs), state)
+    want = M.predict(model, allrows, MODEL_FEATURES)
+    assert _bag(scored) == _bag(want)
