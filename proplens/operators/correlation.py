@@ -196,8 +196,9 @@ def approx_spearman_correlation(
     Each column is cut at ``buckets`` approximate quantiles (sketch based);
     rows sharing a bucket share its average rank, so a rank is off by at most
     about n / ``buckets``.  Columns with few distinct values keep exact ranks,
-    because the cut points fall on their values.  All rank maps are small and
-    broadcast.
+    because the cut points fall on their values.  The bucket counts are a
+    small table; each column's ranks become a literal array indexed by
+    bucket, so ranking needs no join.
     """
     cols = list(dict.fromkeys([*columns, label]))
     rows = _complete_rows(df, cols)
@@ -210,22 +211,27 @@ def approx_spearman_correlation(
     bucketed = Bucketizer(
         splitsArray=splits, inputCols=[f"c{i}" for i in range(len(cols))], outputCols=[f"b_{i}" for i in range(len(cols))]
     ).transform(rows)
-    bucketed = cut_lineage(bucketed, "bucketed_rows")
     long = bucketed.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"b_{i}").alias("v")) for i, c in enumerate(cols)]))
+        F.inline(F.array(*[F.struct(F.lit(i).alias("col"), F.col(f"b_{i}").cast("int").alias("b")) for i in range(len(cols))]))
     )
-    counts = long.groupBy("feature", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    # At most ``buckets`` rows per column: a running sum per column is cheap.
-    w = Window.partitionBy("feature").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    rank_map = counts.select(
-        "feature",
-        F.col("v").alias("key"),
-        (F.coalesce(F.sum("cnt").over(w), F.lit(0)) + (F.col("cnt") + 1) / 2.0).alias("avg_rank"),
-    )
-    rank_map = _materialise(rank_map, "bucket_ranks")
-    idx = {c: i for i, c in enumerate(cols)}
-    joined = _join_ranks(bucketed, rank_map, cols, lambda c: F.col(f"b_{idx[c]}"))
-    out = _rank_corr(joined, cols, label)
+    counts = {}
+    for r in long.groupBy("col", "b").agg(F.count(F.lit(1)).alias("cnt")).collect():
+        counts.setdefault(r["col"], {})[r["b"]] = r["cnt"]
+    rank_cols = []
+    for i in range(len(cols)):
+        per = counts.get(i, {})
+        ranks, seen = [], 0
+        for b in range(len(splits[i]) - 1):
+            c = per.get(b, 0)
+            ranks.append(seen + (c + 1) / 2.0)
+            seen += c
+        lookup = F.array(*[F.lit(float(x)) for x in ranks])
+        rank_cols.append(F.element_at(lookup, F.col(f"b_{i}").cast("int") + 1).alias(f"c{i}"))
+    ranked = bucketed.select(*rank_cols)
+    li = cols.index(label)
+    r = pair_correlations(ranked, [(i, li) for i in range(len(cols))])
+    names = F.array(*[F.lit(c) for c in cols])
+    out = r.select(names[F.col("i")].alias("feature"), "corr")
     return out.filter(F.col("feature").isin(list(columns)))
 
 
