@@ -25,10 +25,6 @@ from proplens.session import bounded_broadcast, cut_lineage
 GROUP_DUMMY = "__all"
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def value_counts(df: DataFrame, value: Column, groups: Sequence[Column]) -> DataFrame:
     """``(g0.., v, cnt)``: rows per distinct (group, value), null values dropped."""
     cols = [g.alias(f"g{i}") for i, g in enumerate(groups)]
@@ -46,8 +42,11 @@ def rank_offsets(counts: DataFrame, ngroups: int, partitions: int | None = None)
     local running sums read the same partition numbers.
     """
     gnames = [f"g{i}" for i in range(ngroups)]
-    p = partitions or _partitions(counts)
-    ranged = counts.repartitionByRange(p, *gnames, "v").withColumn("pid", F.spark_partition_id())
+    # Without a fixed count, adaptive execution sizes the range partitions by
+    # bytes; coalescing only merges neighbouring ranges, so partition numbers
+    # still follow the value order.
+    ranged = counts.repartitionByRange(partitions, *gnames, "v") if partitions else counts.repartitionByRange(*gnames, "v")
+    ranged = ranged.withColumn("pid", F.spark_partition_id())
     ranged = cut_lineage(ranged, "rank_table")
 
     totals = ranged.groupBy("pid", *gnames).agg(F.sum("cnt").alias("t"))
@@ -75,10 +74,10 @@ def rank_offsets(counts: DataFrame, ngroups: int, partitions: int | None = None)
     )
 
 
-def ranked_values(df: DataFrame, value: Column, groups: Sequence[Column] = ()) -> DataFrame:
+def ranked_values(df: DataFrame, value: Column, groups: Sequence[Column] = (), partitions: int | None = None) -> DataFrame:
     """``(g0.., v, cnt, before, n)`` for the non-null values of ``value``."""
     groups = list(groups) or [F.lit(GROUP_DUMMY)]
-    return rank_offsets(value_counts(df, value, groups), len(groups))
+    return rank_offsets(value_counts(df, value, groups), len(groups), partitions)
 
 
 def quantiles_from_ranks(
@@ -135,6 +134,7 @@ def exact_quantiles(
     groups: Sequence[Column] = (),
     probs: Sequence[float] = (0.25, 0.5, 0.75),
     names: Sequence[str] = ("q1", "median", "q3"),
+    partitions: int | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group (g0.., n, names...).
 
@@ -142,7 +142,7 @@ def exact_quantiles(
     placeholder group is used and the result has one row.
     """
     glist = list(groups) or [F.lit(GROUP_DUMMY)]
-    ranked = ranked_values(df, value, glist)
+    ranked = ranked_values(df, value, glist, partitions)
     return quantiles_from_ranks(ranked, len(glist), probs, names)
 
 

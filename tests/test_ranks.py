@@ -29,7 +29,7 @@ def _brute_quantile(values, p):
 def test_exact_quantiles_match_brute_force(spark, rows):
     # Skewed on purpose: the "hot" group often holds most rows.
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    got = {r.g0: (r.n, r.q1, r.median, r.q3) for r in exact_quantiles(df, F.col("v"), [F.col("g")]).collect()}
+    got = {r.g0: (r.n, r.q1, r.median, r.q3) for r in exact_quantiles(df, F.col("v"), [F.col("g")], partitions=5).collect()}
     groups = {}
     for g, v in rows:
         if v is not None:
@@ -47,7 +47,7 @@ def test_ranks_span_partitions(spark):
     # One group of 3,000 rows with heavy ties, spread over many partitions.
     vals = [float(i % 17) for i in range(3000)]
     df = spark.createDataFrame([(v,) for v in vals], "v double").repartition(7)
-    ranked = ranked_values(df, F.col("v")).collect()
+    ranked = ranked_values(df, F.col("v"), partitions=7).collect()
     for r in ranked:
         assert r.before == sum(1 for x in vals if x < r.v)
         assert r.cnt == vals.count(r.v)
