@@ -119,3 +119,19 @@ def test_enrichment_and_scoring_restart(spark, feed, sf0001):
     allrows = ft.apply_preprocessing_state(address_to_state(read_listings(spark, sf0001), pairs), state)
     want = M.predict(model, allrows, MODEL_FEATURES)
     assert _bag(scored) == _bag(want)
+
+
+def test_stream_describe_equals_batch_summary(spark, sf0001):
+    feed = f"{sf0001}/property_listings.parquet"
+    out = tempfile.mkdtemp(prefix="describe-")
+    got = {r.column_name: r for r in jobs.describe_columns(spark, feed, out).collect()}
+    want = {r.column_name: r for r in profiling.numeric_summary(read_listings(spark, sf0001), jobs.NUMERIC_COLUMNS).collect()}
+    assert set(got) == set(want) == set(jobs.NUMERIC_COLUMNS)
+    for name, w in want.items():
+        g = got[name]
+        assert g["count"] == w["count"]
+        for field in ("mean", "stddev", "min", "max"):
+            if w[field] is None:
+                assert g[field] is None
+            else:
+                assert g[field] == pytest.approx(w[field], rel=1e-12)
