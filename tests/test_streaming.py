@@ -135,3 +135,23 @@ def test_stream_describe_equals_batch_summary(spark, sf0001):
                 assert g[field] is None
             else:
                 assert g[field] == pytest.approx(w[field], rel=1e-12)
+
+
+def test_stream_quartiles_within_rank_bound(spark, sf0001):
+    feed = f"{sf0001}/property_listings.parquet"
+    pairs = lookup_union(read_city_lists(spark, sf0001))
+    out = tempfile.mkdtemp(prefix="quart-")
+    got = jobs.state_price_quantiles(spark, feed, pairs, out).collect()
+    batch = address_to_state(cleaning.drop_outliers(read_listings(spark, sf0001)), pairs)
+    prices = {}
+    for r in batch.filter(F.col("price_in_lacs").isNotNull()).select("state", "price_in_lacs").collect():
+        prices.setdefault(r.state, []).append(r.price_in_lacs)
+    for r in got:
+        vals = prices[r.state]
+        n = len(vals)
+        assert r.n == n and r.q1 <= r.median <= r.q3
+        for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            below = sum(1 for v in vals if v < q)
+            equal = sum(1 for v in vals if v == q)
+            slack = max(1, 0.01 * n)
+            assert equal > 0 and below - slack <= p * n <= below + equal + slack
