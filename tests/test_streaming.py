@@ -155,3 +155,24 @@ def test_stream_quartiles_within_rank_bound(spark, sf0001):
             equal = sum(1 for v in vals if v == q)
             slack = max(1, 0.01 * n)
             assert equal > 0 and below - slack <= p * n <= below + equal + slack
+
+
+def test_stream_daily_counts_equal_batch(spark, sf0001):
+    feed = f"{sf0001}/property_listings.parquet"
+    pairs = lookup_union(read_city_lists(spark, sf0001))
+    out = tempfile.mkdtemp(prefix="daily-")
+    daily, late = jobs.daily_state_counts(spark, feed, pairs, out)
+    batch = address_to_state(cleaning.drop_outliers(read_listings(spark, sf0001)), pairs)
+    on_time = batch.filter(
+        F.col("listed_at").isNotNull() & (F.col("listed_at") >= F.col("received_at") - F.expr("INTERVAL 7 DAYS"))
+    )
+    want = on_time.groupBy(F.to_date(F.col("listed_at")).alias("day"), "state").agg(
+        F.count(F.lit(1)).alias("listings"), F.avg("price_in_lacs").alias("mean_price")
+    )
+    g = {(r.day, r.state): (r.listings, r.mean_price) for r in daily.collect()}
+    w = {(r.day, r.state): (r.listings, r.mean_price) for r in want.collect()}
+    assert set(g) == set(w)
+    for k, (n, m) in w.items():
+        assert g[k][0] == n
+        assert (g[k][1] is None and m is None) or g[k][1] == pytest.approx(m)
+    assert late.first()[0] == batch.count() - on_time.count()
