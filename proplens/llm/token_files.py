@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -36,27 +37,35 @@ REMEMBERED = 500_000  # words whose ids a task keeps at a time
 SHARDS = "shard long, bits int, doc_ids array<long>, bounds array<long>, blocks array<long>, ids binary"
 
 
+def _overlaps(bits: int) -> Iterator[tuple[int, int, int]]:
+    """Which of eight neighbouring ids and which of their bytes overlap, and how far the id's bits lie above the byte's."""
+    for i in range(8):
+        for k in range(i * bits // 8, ((i + 1) * bits - 1) // 8 + 1):
+            yield i, k, (i + 1) * bits - 8 * (k + 1)
+
+
 def pack(ids: np.ndarray, bits: int) -> bytes:
-    parts = []
-    for i in range(0, len(ids), 64 * BLOCK):
-        spread = ids[i : i + 64 * BLOCK, None].astype(np.uint32) >> np.arange(bits - 1, -1, -1, dtype=np.uint32)
-        parts.append(np.packbits((spread & 1).astype(np.uint8)).tobytes())
-    return b"".join(parts)
+    eights = np.zeros((8, -(-len(ids) // 8)), dtype=np.uint32)
+    eights.T.flat[: len(ids)] = ids
+    packed = np.zeros((bits, eights.shape[1]), dtype=np.uint8)
+    for i, k, above in _overlaps(bits):
+        packed[k] |= (eights[i] >> np.uint32(above) if above >= 0 else eights[i] << np.uint32(-above)).astype(np.uint8)
+    return packed.T.tobytes()[: -(-len(ids) * bits // 8)]
 
 
 def unpack(data: np.ndarray, bits: int, first: int, last: int) -> np.ndarray:
     """Ids ``first`` to ``last`` (exclusive) of packed bytes, reading only the blocks that hold them."""
-    parts = []
-    for block in range(first // BLOCK, -(-last // BLOCK), 64):
-        start, stop = block * BLOCK, min((block + 64) * BLOCK, last)
-        n = stop - start
-        spread = np.unpackbits(data[start * bits // 8 :][: -(-n * bits // 8)], count=n * bits).reshape(n, bits)
-        ids = np.zeros(n, dtype=np.uint32)
-        for column in spread.T:
-            ids <<= np.uint32(1)
-            ids |= column
-        parts.append(ids[max(first - start, 0) :])
-    return np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint32)
+    start = first // BLOCK * BLOCK
+    groups = -(-(last - start) // 8)
+    packed = np.zeros(groups * bits, dtype=np.uint8)
+    own = data[start * bits // 8 :][: len(packed)]
+    packed[: len(own)] = own
+    packed = np.ascontiguousarray(packed.reshape(groups, bits).T).astype(np.uint64)
+    eights = np.zeros((8, groups), dtype=np.uint64)
+    for i, k, above in _overlaps(bits):
+        eights[i] |= packed[k] << np.uint64(above) if above >= 0 else packed[k] >> np.uint64(-above)
+    ids = (eights & np.uint64((1 << bits) - 1)).T.astype(np.uint32).ravel()
+    return ids[first - start : last - start]
 
 
 class WordEncoder:
@@ -123,6 +132,12 @@ class WordEncoder:
             yield part.row, ids, np.diff(ends[part.first])
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One for each Python worker, so that its later tasks still know the words of earlier ones."""
+    return WordEncoder(tokenizer_json)
+
+
 def _with_ends(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.insert(ids, np.cumsum(counts), END)
 
@@ -137,7 +152,7 @@ def _sharder(tokenizer):
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["shard", "bits", "doc_ids", "bounds", "blocks", "ids"])
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = _encoder(tokenizer.value)
         docs, ids, counts, held, number = [], [], [], 0, 0
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
@@ -177,20 +192,19 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, order: tu
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for i in range(batch.num_rows):
-            bits, start = batch.column(1)[i].as_py(), batch.column(5)[i].as_py()
-            bounds = batch.column(3)[i].values.to_numpy()
-            data = np.frombuffer(batch.column(4)[i].as_buffer(), dtype=np.uint8)
-            ids = unpack(data, bits, 0, int(bounds[-1])).astype("<u4")
+        for shard, bits, docs, bounds, packed in zip(*batch.columns):
+            bounds = bounds.values.to_numpy()
+            ids = unpack(np.frombuffer(packed.as_buffer(), dtype=np.uint8), bits.as_py(), 0, int(bounds[-1])).astype("<u4")
             sums = [zlib.crc32(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
-            columns = [batch.column(2)[i].values, pa.array(start + bounds[:-1]), pa.array(np.diff(bounds)), pa.array(sums, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
+            columns = [pa.array(np.full(len(sums), shard.as_py())), docs.values, pa.array(bounds[:-1]), pa.array(np.diff(bounds)), pa.array(sums, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "doc_id", "inside", "n_tokens", "ids_crc32"])
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of the files: doc_id, start (ids of all documents before it), n_tokens and ids_crc32."""
     files = spark.read.schema(SHARDS).parquet(path)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select("shard", F.element_at("bounds", -1).alias("n")).select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    shards = files.select("shard", "bits", "doc_ids", "bounds", "ids").join(starts, "shard")
-    return shards.mapInArrow(_digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    sizes = files.select("shard", F.element_at("bounds", -1).alias("n"))
+    starts = sizes.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    docs = files.select("shard", "bits", "doc_ids", "bounds", "ids").mapInArrow(_digests, "shard long, doc_id long, inside long, n_tokens long, ids_crc32 long")
+    return docs.join(starts, "shard").select("doc_id", (F.col("start") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
