@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from proplens.llm import decontaminate, minhash, mixing, token_files, toxicity
+from proplens.llm import chat, decontaminate, embeddings, licenses, minhash, mixing, quality, substrings, token_files, toxicity
 from proplens.llm.fitting import in_fold
 from proplens.llm.tables import table
 from proplens.session import new_run_dir
@@ -48,3 +48,31 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's slot in a mix that weighs sources by the square root of their size."""
     placed = mixing.scheduled(table(spark, folder, "documents"))
     return placed.selectExpr("doc_id", "source", "_slot as slot", "_offset as source_offset")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 13 words that an earlier one has."""
+    return substrings.without_repeats(table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of vectors with a cosine of 0.9 or more."""
+    return embeddings.linked_vectors(table(spark, folder, "embeddings"))
+
+
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a quarter of the labels is held out of all fitting."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    scorer = quality.fit_quality(docs, labels.where(~in_fold("doc_id", 4, 2)))
+    scores = quality.quality_scores(docs, scorer)
+    return scores.select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "score", "predicted")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that documents name."""
+    return licenses.scan_licenses(table(spark, folder, "documents"))
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as each of its participants would have to continue it."""
+    return chat.perspectives(table(spark, folder, "conversations"))

@@ -118,9 +118,9 @@ def _edges(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return start, end
 
 
-def words(column: pa.Array, inside: np.ndarray = NOT_SPACE, fold: np.ndarray = LOWER) -> Iterator[Words]:
+def words(column: pa.Array, inside: np.ndarray = NOT_SPACE, fold: np.ndarray = LOWER, most: int = SLICE_BYTES) -> Iterator[Words]:
     """Cut every text of ``column`` into words of the bytes ``inside``, hashed after ``fold``."""
-    for row, data, offsets in slices(column):
+    for row, data, offsets in slices(column, most):
         start, end = _edges(inside[data], offsets)
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_byte_values()[fold][data] * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
