@@ -98,6 +98,14 @@ class Spelling:
     def __init__(self, tables: dict[tuple[int, str], np.ndarray], low: np.ndarray):
         self.tables, self.low = tables, low
 
+    def __getstate__(self) -> dict:
+        # Every executor gets a copy, and most buckets are zero on a small corpus.
+        return {"low": self.low, "tables": {k: pa.compress(t.tobytes(), codec="zstd", asbytes=True) for k, t in self.tables.items()}}
+
+    def __setstate__(self, state: dict) -> None:
+        self.low = state["low"]
+        self.tables = {k: np.frombuffer(pa.decompress(t, decompressed_size=4 * BUCKETS, codec="zstd"), dtype=np.float32) for k, t in state["tables"].items()}
+
     @staticmethod
     def from_counts(counts: DataFrame) -> Spelling:
         """From the distributed table of all sequences; what reaches the driver has a fixed number of buckets."""
