@@ -5,7 +5,7 @@ them that repeat adjoin is the run of about twice their length looked up, and so
 until ``WINDOW`` words are reached or no candidates are left.  Most text is in one
 place only and drops out at the first length, which needs four bytes a phrase.
 
-Documents travel in pages of a few megabytes, compressed.  A lookup sends, for each
+Documents travel in pages of about two megabytes, compressed.  A lookup sends, for each
 page and each range of hashes, one sorted list of the page's different phrases, and
 gets back one bit for each: so a phrase that a third of all documents share counts
 once a page, and the answers are small.
@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proplens.llm.tables import stored
-from proplens.llm.words import AS_IS, NOT_SPACE, Words, phrases, slices, words
+from proplens.llm.words import AS_IS, NOT_SPACE, SLICE_BYTES, Words, phrases, slices, words
 
 WINDOW = 13
 SEED = 7
-PAGE_BYTES = 1 << 22
+PAGE_BYTES = SLICE_BYTES
 RANGE_BYTES = 1 << 23  # of text for each range of hashes, so a lookup task has a bounded share of the corpus
 
 PAGES = "page long, doc_ids array<long>, ends array<long>, texts binary"
