@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proplens.functions.columns import col, is_over_cap
+from proplens.operators.ranks import approx_quantiles, exact_quantiles
 from proplens.schema import AREA, DEFAULT_CAPS, PRICE
 
 
@@ -34,41 +35,30 @@ def iqr_fences(
     accuracy: int = 10_000,
     k: float = 1.5,
 ) -> DataFrame:
-    """Quartiles and Tukey fences of each column, in one aggregate pass.
+    """Quartiles and Tukey fences of each column.
 
     Null and NaN values are ignored.  Exact quartiles interpolate linearly at
-    zero-based position (n - 1)p.  With ``approx`` the quartiles come from
+    zero-based position (n - 1)p and come from a distributed rank table.  With ``approx`` the quartiles come from
     mergeable quantile sketches whose rank error is at most n / ``accuracy``;
     use it when a column holds too many distinct values to sort exactly.
 
     Returns one row per column: column_name, n, q1, q3, lower_fence, upper_fence.
     """
-    aggs = []
-    for c in columns:
-        v = F.when(~F.isnan(col(c).cast("double")), col(c).cast("double"))
-        q = (
-            F.percentile_approx(v, F.array(F.lit(0.25), F.lit(0.75)), accuracy)
-            if approx
-            else F.percentile(v, F.array(F.lit(0.25), F.lit(0.75)))
-        )
-        aggs.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.count(v).alias("n"),
-                q.alias("q"),
-            ).alias(f"s{len(aggs)}")
-        )
-    stats = df.agg(*aggs)
-    rows = stats.select(F.explode(F.array(*[F.col(f"s{i}") for i in range(len(columns))])).alias("s"))
-    q1 = F.col("s.q")[0]
-    q3 = F.col("s.q")[1]
+    values = [F.struct(F.lit(c).alias("column_name"), F.nanvl(col(c).cast("double"), F.lit(None)).alias("v")) for c in columns]
+    rows = df.select(F.inline(F.array(*values)))
+    quartiles = approx_quantiles if approx else exact_quantiles
+    settings = {"accuracy": accuracy} if approx else {}
+    found = quartiles(rows, F.col("v"), [F.col("column_name")], (0.25, 0.75), ("q1", "q3"), **settings)
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    rows = names.join(found.withColumnRenamed("g0", "column_name"), "column_name", "left")
+    spread = F.lit(k) * (F.col("q3") - F.col("q1"))
     return rows.select(
-        F.col("s.column_name").alias("column_name"),
-        F.col("s.n").alias("n"),
-        q1.alias("q1"),
-        q3.alias("q3"),
-        (q1 - F.lit(k) * (q3 - q1)).alias("lower_fence"),
-        (q3 + F.lit(k) * (q3 - q1)).alias("upper_fence"),
+        "column_name",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        "q1",
+        "q3",
+        (F.col("q1") - spread).alias("lower_fence"),
+        (F.col("q3") + spread).alias("upper_fence"),
     )
 
 

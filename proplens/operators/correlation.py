@@ -7,6 +7,7 @@ no column is ever sorted in a single task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -112,6 +113,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = [(i, j) for i in range(k) for j in range(i, k)]
     r = pair_correlations(_as_double(df, columns), pairs)
     names = F.array(*[F.lit(c) for c in columns])
+    # A column agrees with itself entirely, whatever rounding says.
+    r = r.withColumn("corr", F.when((F.col("i") == F.col("j")) & F.col("corr").isNotNull(), 1.0).otherwise(F.col("corr")))
     upper = r.select(names[F.col("i")].alias("feature_a"), names[F.col("j")].alias("feature_b"), "corr")
     lower = r.filter(F.col("i") != F.col("j")).select(
         names[F.col("j")].alias("feature_a"), names[F.col("i")].alias("feature_b"), "corr"
@@ -195,8 +198,8 @@ def approx_spearman_correlation(
 
     Each column is cut at ``buckets`` approximate quantiles (sketch based);
     rows sharing a bucket share its average rank, so a rank is off by at most
-    about n / ``buckets``.  Columns with few distinct values keep exact ranks,
-    because the cut points fall on their values.  The bucket counts are a
+    about n / ``buckets``.  Every cut value has a bucket of its own, so a value
+    that many rows share keeps its exact rank.  The bucket counts are a
     small table; each column's ranks become a literal array indexed by
     bucket, so ranking needs no join.
     """
@@ -204,9 +207,12 @@ def approx_spearman_correlation(
     rows = _complete_rows(df, cols)
     probs = [i / buckets for i in range(1, buckets)]
     qs = rows.agg(*[F.percentile_approx(f"c{i}", probs, accuracy).alias(f"q{i}") for i in range(len(cols))]).first()
+    if qs["q0"] is None:
+        return df.sparkSession.createDataFrame([(c, None) for c in columns], "feature string, corr double")
     splits = []
     for i in range(len(cols)):
-        edges = sorted(set(qs[f"q{i}"] or []))
+        # A cut value has a bucket of its own, so rare values above a common one keep their rank.
+        edges = sorted({e for q in qs[f"q{i}"] for e in (q, math.nextafter(q, math.inf))})
         splits.append([float("-inf"), *edges, float("inf")])
     bucketed = Bucketizer(
         splitsArray=splits, inputCols=[f"c{i}" for i in range(len(cols))], outputCols=[f"b_{i}" for i in range(len(cols))]

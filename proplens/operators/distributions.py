@@ -20,7 +20,6 @@ from proplens.operators.ranks import approx_quantiles, exact_quantiles, ranked_v
 from proplens.session import bounded_broadcast, small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
-KDE_CHUNK = 50
 QUARTILE_NAMES = ("q1", "median", "q3")
 
 
@@ -223,9 +222,8 @@ def kernel_density(
 ) -> DataFrame:
     """Gaussian kernel density on a grid of ``points`` points.
 
-    Bandwidth h = s n^(-1/5) (Scott), grid from min - 3h to max + 3h.  Each
-    grid point is one sum aggregate, so the rows are read once and no row is
-    paired with the grid.  With ``approx`` values are first rounded to bins of
+    Bandwidth h = s n^(-1/5) (Scott), grid from min - 3h to max + 3h.  The
+    rows are read once and summed per grid point before any shuffle.  With ``approx`` values are first rounded to bins of
     width h / ``bins_per_bandwidth`` and counted, which bounds the work by the
     number of occupied bins.  Empty when h is 0 or n < 2.
     """
@@ -255,30 +253,11 @@ def kernel_density(
     else:
         weighted = vals.select("v", F.lit(1.0).alias("w"))
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    # Grid points are summed in chunks so each aggregate stays narrow enough
-    # for generated code; each chunk re-reads only the one value column.
-    parts = []
-    for start in range(0, points, KDE_CHUNK):
-        chunk = list(enumerate(grid))[start : start + KDE_CHUNK]
-        sums = weighted.agg(
-            *[F.sum(F.col("w") * F.exp(-0.5 * F.pow((F.lit(g) - F.col("v")) / F.lit(h), 2))).alias(f"d{i}") for i, g in chunk]
-        )
-        parts.append(
-            sums.select(
-                F.inline(
-                    F.array(
-                        *[
-                            F.struct(F.lit(i).alias("point"), F.lit(g).alias("x"), (F.col(f"d{i}") * F.lit(norm)).alias("density"))
-                            for i, g in chunk
-                        ]
-                    )
-                )
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # Each value stands beside the whole grid; partial sums leave a row per point and task.
+    placed = weighted.select("v", "w", F.posexplode(F.array(*[F.lit(g) for g in grid])).alias("point", "x"))
+    near = F.exp(-0.5 * F.pow((F.col("x") - F.col("v")) / F.lit(h), 2))
+    sums = placed.groupBy("point", "x").agg(F.sum(F.col("w") * near).alias("sum"))
+    return sums.select("point", "x", (F.col("sum") * F.lit(norm)).alias("density"))
 
 
 def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:

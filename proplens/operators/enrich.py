@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proplens.functions.columns import city_token, col
@@ -32,6 +32,11 @@ def lookup_union(lists: Mapping[str, DataFrame]) -> DataFrame:
     return out.distinct()
 
 
+def _stripped(name: str) -> Column:
+    """The column without white space of any kind at its ends."""
+    return F.regexp_replace(name, r"(?U)^\s+|\s+$", "").alias(name)
+
+
 def city_state_resolution(lists: Mapping[str, DataFrame]) -> DataFrame:
     """One state per city: trimmed text, the first list (in the mapping's
     order) that names the city wins, then the least state in code-point order.
@@ -43,8 +48,8 @@ def city_state_resolution(lists: Mapping[str, DataFrame]) -> DataFrame:
     for priority, (name, df) in enumerate(lists.items(), start=1):
         frames.append(
             df.select(
-                F.trim(F.col("city")).alias("city"),
-                F.trim(F.col("state")).alias("state"),
+                _stripped("city"),
+                _stripped("state"),
                 F.lit(priority).alias("priority"),
                 F.lit(name).alias("source"),
             )
@@ -161,3 +166,21 @@ __all__ = [
     "unmatched_cities",
     "with_city_token",
 ]
+
+
+def swapped_coordinates(df: DataFrame, register: DataFrame, degrees: float = 1.0) -> DataFrame:
+    """Rows whose point is near their city only with latitude and longitude exchanged.
+
+    Near means at most ``degrees`` away in both directions from any of the city's
+    register entries; null and NaN coordinates are near nothing.  Rows of other
+    cities are left out.
+    """
+    places = register.groupBy("city").agg(F.collect_set(F.struct("lat", "long")).alias("places"))
+    rows = df.select("listing_id", city_token(col(ADDRESS)).alias("city"), "latitude", "longitude").join(places, "city")
+
+    def near(lat: str, long: str) -> Column:
+        close = lambda p: (F.abs(F.col(lat) - p["lat"]) <= degrees) & (F.abs(F.col(long) - p["long"]) <= degrees)
+        return F.exists("places", lambda p: F.coalesce(close(p), F.lit(False)))
+
+    swapped = near("longitude", "latitude") & ~near("latitude", "longitude")
+    return rows.filter(swapped).select("listing_id", "city", "latitude", "longitude")

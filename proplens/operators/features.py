@@ -77,15 +77,6 @@ def one_hot(
     return out.drop(column) if drop else out
 
 
-def observed_levels(df: DataFrame, column: str, max_levels: int = 1000) -> list:
-    """Sorted distinct non-null values of a column, refusing more than
-    ``max_levels`` (each level becomes a column)."""
-    vals = df.select(col(column)).filter(col(column).isNotNull()).distinct().limit(max_levels + 1).collect()
-    if len(vals) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} levels")
-    return sorted(r[0] for r in vals)
-
-
 def group_target_mean(df: DataFrame, category: str, label: str) -> DataFrame:
     """Per category value: rows with a non-null label and their mean label."""
     return df.groupBy(col(category).alias(category)).agg(
@@ -208,9 +199,7 @@ def apply_preprocessing_state(
     or the stored default for a state the state table lacks.  Every column but
     listing_id is cast to ``dtype``; columns in feature-table order.
     """
-    st = state.collect() if state.count() <= 100_000 else None
-    if st is None:
-        raise ValueError("preprocessing state is too large to apply")
+    st = state.filter(F.col("step") != "state_mean").collect()  # a few numbers, however many states there are
     bounds = {c: [None, None] for c in SCALED_COLUMNS}
     default = None
     for r in st:

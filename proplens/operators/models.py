@@ -186,7 +186,7 @@ def tune_depth(
     tasks = [(f, d) for d in sorted(depths, reverse=True) for f in range(folds)]
     log.info("depth search of %s: %d fits, %d at a time", kind, len(tasks), min(workers, len(tasks)))
     with ThreadPool(min(workers, len(tasks))) as pool:
-        results = pool.map(inheritable_thread_target(train.sparkSession)(one), tasks)
+        results = pool.map(inheritable_thread_target(train.sparkSession)(one), tasks, chunksize=1)
     scores = {d: [r for f, dd, r in results if dd == d] for d in depths}
     mean_r2 = [sum(scores[d]) / len(scores[d]) for d in depths]
     best = max(range(len(depths)), key=lambda i: (mean_r2[i], -depths[i]))
@@ -207,13 +207,17 @@ def predict(model: PipelineModel, df: DataFrame, features: Sequence[str] = MODEL
 
 
 def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """n, mse, rmse and r2 = 1 - SSE/SST (null when SST is 0), one pass."""
+    """n, mse, rmse and r2 = 1 - SSE/SST (null when SST is 0), one pass.
+
+    ``n`` counts rows with a label; those without a prediction add no error.
+    """
     err = col(label) - col(prediction)
-    agg = df.filter(col(label).isNotNull() & col(prediction).isNotNull()).agg(
+    known = F.when(col(prediction).isNotNull(), col(label))
+    agg = df.filter(col(label).isNotNull()).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(err * err).alias("mse"),
         F.sum(err * err).alias("sse"),
-        F.regr_syy(col(label), col(label)).alias("sst"),
+        F.regr_syy(known, known).alias("sst"),
     )
     return agg.select(
         F.col("n").cast("bigint").alias("n"),

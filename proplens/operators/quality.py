@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proplens.functions.columns import col
+from proplens.operators.ranks import exact_quantiles
 from proplens.schema import AREA_CAP, BHK_OR_RK_LEVELS, POSTED_BY_LEVELS, PRICE_CAP
 
 
@@ -47,3 +48,16 @@ def quality_report(df: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def lag_profile(df: DataFrame, event: str, arrival: str, window_seconds: int = 604_800) -> DataFrame:
+    """Seconds from ``event`` to ``arrival`` per UTC day of the event: quantiles, maximum and late rows."""
+    micros = F.unix_micros(F.col(event))
+    rows = df.select(
+        F.date_from_unix_date(F.floor(micros / 86_400_000_000).cast("int")).alias("day"),
+        ((F.unix_micros(F.col(arrival)) - micros) / 1e6).alias("lag"),
+    ).filter("day is not null")
+    found = exact_quantiles(rows, F.col("lag"), [F.col("day")], (0.5, 0.95, 0.99), ("median_lag", "p95_lag", "p99_lag"))
+    whole = rows.groupBy("day").agg(F.count("*").alias("n"), F.max("lag").alias("max_lag"), F.count_if(F.col("lag") > window_seconds).alias("late"))
+    found = found.select(F.col("g0").alias("day"), "median_lag", "p95_lag", "p99_lag")
+    return whole.join(found, "day", "left").select("day", "n", "median_lag", "p95_lag", "p99_lag", "max_lag", "late")

@@ -46,6 +46,8 @@ JOBS: dict[str, Job] = {
     "state_price_outliers": exploration.state_price_outliers,
     "distinct_categories": exploration.distinct_categories,
     "state_price_trend": exploration.state_price_trend,
+    "swapped_coordinates": exploration.swapped_coordinates,
+    "listing_lag_profile": exploration.listing_lag_profile,
     "log_transform": features.log_transform,
     "minmax_scale": features.minmax_scale,
     "one_hot_encode": features.one_hot_encode,

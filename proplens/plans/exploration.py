@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proplens.functions.columns import city_token, unix_day
-from proplens.operators import cleaning, distributions, enrich, profiling
+from proplens.operators import cleaning, distributions, enrich, profiling, quality
 from proplens.plans.inputs import city_pairs, cleaned, enriched, listings
 from proplens.schema import AREA, BEDROOMS, CATEGORY_FEATURES, KEY, PRICE, PROFILE_FEATURES
-from proplens.sources.tables import read_city_lists
+from proplens.sources.tables import read_city_lists, read_table
 
 
 def outlier_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,3 +189,13 @@ def state_price_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distinct_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.distinct_categories(enriched(spark, base_dir), ["posted_by", "bhk_or_rk"])
+
+
+def swapped_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings near their city only once latitude and longitude are exchanged."""
+    return enrich.swapped_coordinates(listings(spark, base_dir), read_table(spark, base_dir, "city_register"))
+
+
+def listing_lag_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delay between listing and receipt per day, to size a stream's window for late rows."""
+    return quality.lag_profile(listings(spark, base_dir), "listed_at", "received_at")

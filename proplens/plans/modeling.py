@@ -72,12 +72,10 @@ def _scored(model, test: DataFrame) -> DataFrame:
 def _fit_and_score(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
     rows = split_rows(spark, base_dir)
     train = rows.filter("split = 'train'")
-    # A lone fit has the cluster to itself: one partition per core, with at
-    # least SINGLE_FIT_MIN_ROWS rows each so small tables stay in one task.
-    n = train.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism, n // SINGLE_FIT_MIN_ROWS))
-    if parts > train.rdd.getNumPartitions():
-        train = train.repartition(parts)
+    # Trees draw their samples partition by partition, so partitions depend on
+    # the rows alone: any cluster then fits the same model.
+    parts = max(1, train.count() // SINGLE_FIT_MIN_ROWS)
+    train = train.repartition(parts, KEY).sortWithinPartitions(*train.columns)
     model = M.fit_model(train, kind)
     return _scored(model, rows.filter("split = 'test'"))
 

@@ -79,11 +79,6 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for use with the local file API."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -95,7 +90,6 @@ __all__ = [
     "BROADCAST_ROW_LIMIT",
     "bounded_broadcast",
     "cut_lineage",
-    "local_path",
     "new_run_dir",
     "path_exists",
     "shared_dir",

@@ -59,7 +59,7 @@ def complete_snapshots(agg: DataFrame, out_path: str, checkpoint: str, shape=Non
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = shape(batch) if shape is not None else batch
-        out.coalesce(1).write.mode("overwrite").parquet(f"{out_path}/epoch={batch_id:012d}")
+        out.write.mode("overwrite").parquet(f"{out_path}/epoch={batch_id:012d}")
 
     return (
         agg.writeStream.outputMode("complete")
