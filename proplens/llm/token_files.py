@@ -32,7 +32,7 @@ from proplens.llm.words import AS_IS, NOT_SPACE, words
 END = 2
 BLOCK = 4096
 SHARD_IDS = 1 << 20
-REMEMBERED = 500_000  # words whose ids a task keeps at a time
+REMEMBERED = 500_000  # words whose ids a worker keeps; frequent ones come early and stay
 
 SHARDS = "shard long, bits int, doc_ids array<long>, bounds array<long>, blocks array<long>, ids binary"
 
@@ -92,9 +92,6 @@ class WordEncoder:
             for code in range(first, last + 1, 64 if first > 0x80 else 1):
                 if not 0xD800 <= code <= 0xDFFF:
                     self.letters.update(zip(chr(code).encode(), spell.pre_tokenize_str(chr(code))[0][0]))
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[int, bytes] = {}
         self.runs: dict[str, bytes] = {}
 
@@ -102,7 +99,9 @@ class WordEncoder:
         found = self.runs.get(text)
         if found is None:
             spelled = text if text.isascii() else text.encode().decode("latin-1").translate(self.letters)
-            found = self.runs[text] = np.array([t.id for t in self.model.tokenize(spelled)], dtype=np.uint32).tobytes()
+            found = np.array([t.id for t in self.model.tokenize(spelled)], dtype=np.uint32).tobytes()
+            if len(self.runs) < REMEMBERED:
+                self.runs[text] = found
         return found
 
     def _word(self, text: str) -> bytes:
@@ -116,13 +115,13 @@ class WordEncoder:
         """(first row, ids of all its texts, number of ids of each text) for runs of rows."""
         for part in words(column, NOT_SPACE, AS_IS):
             forms, first, form = np.unique(part.hash, return_index=True, return_inverse=True)
-            if len(self.known) > REMEMBERED:
-                self._forget()
             known, body, own = self.known, part.data.tobytes(), []
             for key, a, b in zip(forms.tolist(), part.start[first].tolist(), part.end[first].tolist()):
                 ids = known.get(key)
                 if ids is None:
-                    ids = known[key] = self._word(body[a:b].decode("utf-8", "replace"))
+                    ids = self._word(body[a:b].decode("utf-8", "replace"))
+                    if len(known) < REMEMBERED:
+                        known[key] = ids
                 own.append(ids)
             length = np.fromiter(map(len, own), dtype=np.int64, count=len(own)) // 4
             start = np.cumsum(length) - length
