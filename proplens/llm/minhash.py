@@ -14,9 +14,11 @@ sketches estimate all similarities with one matrix product.
 
 Linking goes in two passes.  The first keeps, for every class, its link to the
 most central neighbour and the one to its nearest neighbour.  They are confirmed
-on the full shingle sets and joined to components.  The second pass takes all
-remaining pairs whose components differ.  That confirms every pair that can
-change the outcome without listing all pairs of a large group.
+on the full shingle sets and joined to components.  The second pass takes what can
+still join two components: the classes of a run that have a candidate in another
+component are compared in full, as one group.  A product of the group's shingle table
+with itself counts what all its pairs share, so no pairs are listed, however many
+members of a large group are almost similar enough.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ DEEPER = 8  # further values that order a region
 BITS = 512  # of a sketch; its estimate has a standard error of 0.03 at a similarity of 0.75
 LEAST_ESTIMATE = 0.65  # pairs estimated below are not confirmed
 RUN = 1024
+GROUP_SHINGLES = 1 << 20  # a group compared in full has twice as many at most, or two texts
 NUMERATOR, DENOMINATOR = 75, 100
 
 _rng = np.random.default_rng(20250101)
@@ -77,6 +80,7 @@ def _shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
                 yield np.unique(found[bounds[i] : bounds[i + 1]])
 
 
+@np.errstate(over="ignore")
 def _node(shingles: np.ndarray) -> int:
     """One number for a whole set: the id of its class."""
     return int(np.bitwise_xor.reduce(shingles * np.uint64(0xFF51AFD7ED558CCD)) + shingles.sum(dtype=np.uint64)) & 0x7FFFFFFFFFFFFFFF
@@ -127,8 +131,8 @@ def _runs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.nda
     for batch in batches:
         if not batch.num_rows:
             continue
-        new = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)]
-        new.append(np.frombuffer(b"".join(batch.column(3).to_pylist()), dtype=np.uint8).reshape(-1, BITS // 8))
+        new = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)]
+        new.append(np.frombuffer(b"".join(batch.column(4).to_pylist()), dtype=np.uint8).reshape(-1, BITS // 8))
         held = new if held is None else [np.concatenate(x) for x in zip(held, new)]
         cuts = [0, *(np.flatnonzero(np.diff(held[0])) + 1).tolist()]
         for a, b in zip(cuts, cuts[1:]):
@@ -149,12 +153,15 @@ def _cut(held: list[np.ndarray], a: int, b: int, most: int) -> Iterator[tuple[np
         yield tuple(x[a:b] for x in held[1:])
 
 
-def _estimates(sketch: np.ndarray) -> np.ndarray:
+def _estimates(size: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """Estimated similarity of all pairs; -1 where the sizes rule out a link."""
     signs = np.unpackbits(sketch, axis=1).astype(np.float32)
     signs *= 2
     signs -= 1
     found = signs @ signs.T
     found /= BITS
+    found[DENOMINATOR * size[:, None] < NUMERATOR * size[None, :]] = -1
+    found[DENOMINATOR * size[None, :] < NUMERATOR * size[:, None]] = -1
     np.fill_diagonal(found, -1)
     return found
 
@@ -167,8 +174,8 @@ def _pairs(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
 
 def _central_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     a, b = [], []
-    for node, _, sketch in _runs(batches, RUN):
-        like = _estimates(sketch)
+    for node, _, size, sketch in _runs(batches, RUN):
+        like = _estimates(size, sketch)
         near = like >= LEAST_ESTIMATE
         degree = near.sum(axis=1)
         linked = np.flatnonzero(degree)
@@ -184,26 +191,27 @@ def _central_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield _pairs(a, b)
 
 
-def _other_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    a, b, n = [], [], 0
-    for node, component, sketch in _runs(batches, RUN):
+def _open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Classes of a run with candidates in other components, in groups of bounded size that together hold every such pair."""
+    for node, component, size, sketch in _runs(batches, RUN):
         if (component == component[0]).all():
             continue
-        near = _estimates(sketch) >= LEAST_ESTIMATE
-        near &= component[:, None] != component[None, :]
-        x, y = np.nonzero(np.triu(near))
-        a.append(node[x])
-        b.append(node[y])
-        n += len(x)
-        if n > 200_000:
-            yield _pairs(a, b)
-            a, b, n = [], [], 0
-    yield _pairs(a, b)
+        near = (_estimates(size, sketch) >= LEAST_ESTIMATE) & (component[:, None] != component[None, :])
+        found = np.flatnonzero(near.any(axis=1))
+        parts = np.split(found, np.flatnonzero(np.diff(np.cumsum(size[found]) // GROUP_SHINGLES)) + 1)
+        for i, x in enumerate(parts):
+            for y in parts[i:]:
+                pairs = near[np.ix_(x, y)]
+                if pairs.any():
+                    members = np.union1d(x[pairs.any(axis=1)], y[pairs.any(axis=0)])
+                    number = _node(node[members].astype(np.uint64))  # the same for the same members in another tree
+                    columns = np.full(len(members), number), node[members], component[members]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["number", "node", "component"])
 
 
 def _sorted_regions(rows: DataFrame) -> DataFrame:
     """Rows of a region next to each other, in the tree's order; a crowded region may span partitions."""
-    return rows.repartitionByRange("region", "order").sortWithinPartitions("region", "order").select("region", "node", "component", "sketch")
+    return rows.repartitionByRange("region", "order").sortWithinPartitions("region", "order").select("region", "node", "component", "n_shingles", "sketch")
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,20 +238,53 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _confirmed(pairs: DataFrame, sizes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough, written to the shared folder."""
-    for end in ("a", "b"):
-        pairs = pairs.join(sizes.select(F.col("node").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("doc_id").alias(f"doc_{end}")), end)
-    close = F.least("n_a", "n_b") * DENOMINATOR >= F.greatest("n_a", "n_b") * NUMERATOR
-    pairs = stored(pairs.where(close), "pairs")
-    wanted = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
+def _linked(group: pa.Table) -> pa.Table:
+    """Links that join a group's components: each member with the first one it can reach, if that is in another component."""
+    node, component = group["node"].to_numpy(), group["component"].to_numpy()
+    sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in group["shingles"]]
+    size = np.array([len(x) for x in sets])
+    _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times[shingle] > 1
+    shingle, member = (np.cumsum(times > 1) - 1)[shingle[common]], np.repeat(np.arange(len(sets)), size)[common]
+    order = np.argsort(shingle)
+    shingle, member = shingle[order], member[order]
+    both = np.zeros((len(sets), len(sets)))
+    for first in range(0, int((times > 1).sum()), 4096):
+        a, b = np.searchsorted(shingle, (first, first + 4096))
+        table = np.zeros((len(sets), 4096), dtype=np.float32)
+        table[member[a:b], shingle[a:b] - first] = 1
+        both += table @ table.T
+    linked = DENOMINATOR * both >= NUMERATOR * (size[:, None] + size[None, :] - both)
+    np.fill_diagonal(linked, True)
+    reached, before = np.arange(len(sets)), None
+    while before is None or (reached != before).any():
+        reached, before = np.where(linked, reached, len(sets)).min(axis=1), reached
+    more = component != component[reached]
+    return pa.table({"a": node[reached[more]], "b": node[more]})
+
+
+def _shingles_of(nodes: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The full shingle set of each class in ``nodes``, taken from one of its documents."""
+    wanted = classes.join(nodes.distinct(), "node", "left_semi").select("doc_id")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string")).join(wanted, "doc_id", "left_semi")
-    sets = texts.select("text").mapInArrow(_sets, "node long, shingles binary")
-    sets = stored(sets.dropDuplicates(["node"]), "shingles")
-    both = pairs.select("a", "b").join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("in_a")), "a").join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("in_b")), "b")
+    return stored(texts.select("text").mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]), "shingles")
+
+
+def _confirmed_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough, written to the shared folder."""
+    pairs = stored(pairs, "pairs")
+    sets = _shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), classes, docs)
+    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("in_a")), "a").join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("in_b")), "b")
     return stored(both.select("a", "b", "in_a", "in_b").mapInArrow(_confirm, "a long, b long"), "links")
 
 
+def _confirmed_groups(groups: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links within groups of classes, by their full shingle sets, written to the shared folder."""
+    groups = stored(groups, "groups")
+    members = groups.join(_shingles_of(groups.select("node"), classes, docs), "node")
+    return stored(members.groupBy("number").applyInArrow(_linked, "a long, b long"), "links")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id and kept.
 
@@ -257,22 +298,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     row with a null doc_id is kept on its own.  Other columns are ignored.
     """
     signed = stored(signatures(docs), "signatures")
-    classes = signed.where("node is not null and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    classes = signed.where("node is not null and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     classes = stored(classes, "classes")
     first = signed.join(classes.select("node", "doc_id"), ["node", "doc_id"], "left_semi").dropDuplicates(["node"])
     first = stored(first, "first")
     trees = first.select("node", F.explode(F.arrays_zip("regions", "orders")).alias("t")).select("node", F.col("t.regions").alias("region"), F.col("t.orders").alias("order"))
     shared = trees.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
     met = stored(trees.join(shared, "region"), "regions")
-    met = stored(met.join(first.select("node", "sketch"), "node"), "regions")
+    met = stored(met.join(first.select("node", "n_shingles", "sketch"), "node"), "regions")
 
     pairs = _sorted_regions(met.withColumn("component", F.col("node"))).mapInArrow(_central_pairs, "a long, b long").distinct()
-    links = _confirmed(pairs, classes, docs)
+    links = _confirmed_pairs(pairs, classes, docs)
     found = stored(connected_components(links), "components")
 
     rest = met.join(found, "node", "left").withColumn("component", F.coalesce("root", "node")).where("size > 2")
-    pairs = _sorted_regions(rest).mapInArrow(_other_pairs, "a long, b long").distinct()
-    links = links.unionByName(_confirmed(pairs, classes, docs))
+    groups = _sorted_regions(rest).mapInArrow(_open_groups, "number long, node long, component long").distinct()
+    links = links.unionByName(_confirmed_groups(groups, classes, docs))
     found = connected_components(links)
 
     named = stored(classes.select("node", "doc_id").join(found, "node", "left").withColumn("root", F.coalesce("root", "node")), "named")
