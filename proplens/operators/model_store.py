@@ -4,7 +4,8 @@ A tuned model is expensive (a k-fold search over a depth grid), and several
 jobs score with the same one.  The store keeps each refitted model with its
 cross-validated scores under a key built from the input files' fingerprint
 and the search settings, so a later job loads it instead of searching again.
-Writes go to a unique folder first and are renamed into place, so readers
+A search's single scores are kept as soon as each is known, so a stopped
+search goes on where it was.  Models go to a unique folder first and are renamed into place, so readers
 never see a half-written model.
 """
 
@@ -45,6 +46,18 @@ class ModelStore:
         _LOADED[d] = result
         return result
 
+    def scores(self, key: str) -> dict[tuple[int, int], float]:
+        """R-squared by (fold, depth), as far as a search under ``key`` has come."""
+        path = f"{self.root}/scores/{key}"
+        if not path_exists(self.spark, path):
+            return {}
+        rows = self.spark.read.schema("fold int, depth int, r2 double").option("recursiveFileLookup", "true").json(path)
+        return {(r.fold, r.depth): r.r2 for r in rows.dropna().collect()}
+
+    def save_score(self, key: str, fold: int, depth: int, r2: float) -> None:
+        row = self.spark.createDataFrame([(fold, depth, r2)], "fold int, depth int, r2 double")
+        row.coalesce(1).write.mode("overwrite").json(f"{self.root}/scores/{key}/{fold}-{depth}")
+
     def save(self, key: str, result: TuneResult) -> None:
         tmp = f"{self.root}/.tmp-{uuid.uuid4().hex}"
         result.model.write().save(tmp + "/model")

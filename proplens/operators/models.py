@@ -9,7 +9,7 @@ a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 import gc
 import logging
 import math
@@ -160,6 +160,8 @@ def tune_depth(
     fold_col: str = "fold",
     folds: int = NUM_FOLDS,
     parallelism: int | None = None,
+    known: Mapping[tuple[int, int], float] | None = None,
+    on_score: Callable[[int, int, float], None] | None = None,
 ) -> TuneResult:
     """k-fold search of the maximum depth by mean validation R-squared.
 
@@ -167,6 +169,9 @@ def tune_depth(
     thread pool so the cluster works on several at once instead of waiting
     for the slowest depth of each fold.  The winner (ties to the smaller
     depth) is refitted on all training rows.
+
+    ``on_score`` is called with (fold, depth, R-squared) after each fit, and
+    pairs in ``known`` are not fitted again, so a stopped search can go on.
     """
     depths = list(depths)
     evaluator = RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="r2")
@@ -181,13 +186,17 @@ def tune_depth(
         del model
         gc.collect()
         log.info("%s depth %d fold %d: r2 %.4f in %.1fs", kind, d, f, r2, time.perf_counter() - t0)
+        if on_score is not None:
+            on_score(f, d, r2)
         return f, d, r2
 
-    tasks = [(f, d) for d in sorted(depths, reverse=True) for f in range(folds)]
+    known = known or {}
+    tasks = [(f, d) for d in sorted(depths, reverse=True) for f in range(folds) if (f, d) not in known]
     log.info("depth search of %s: %d fits, %d at a time", kind, len(tasks), min(workers, len(tasks)))
-    with ThreadPool(min(workers, len(tasks))) as pool:
+    with ThreadPool(max(1, min(workers, len(tasks)))) as pool:
         results = pool.map(inheritable_thread_target(train.sparkSession)(one), tasks, chunksize=1)
-    scores = {d: [r for f, dd, r in results if dd == d] for d in depths}
+    found = {**known, **{(f, d): r for f, d, r in results}}
+    scores = {d: [found[f, d] for f in range(folds)] for d in depths}
     mean_r2 = [sum(scores[d]) / len(scores[d]) for d in depths]
     best = max(range(len(depths)), key=lambda i: (mean_r2[i], -depths[i]))
     model = fit_model(train, kind, features, label, depths[best])

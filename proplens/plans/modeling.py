@@ -8,6 +8,9 @@ instead of recomputing the feature table.  Tuned models are kept in a
 
 from __future__ import annotations
 
+import hashlib
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from proplens.plans.features import model_rows
 from proplens.plans.inputs import enriched
 from proplens.schema import (
     CITY_LISTS,
+    DEFAULT_CAPS,
     DEPTH_GRID,
     GBT_ROUNDS,
     GBT_STEP,
@@ -29,6 +33,7 @@ from proplens.schema import (
     NUM_TREES,
     PRICE,
     REDUNDANT_FEATURES,
+    TRAIN_FRACTION,
 )
 from proplens.session import cut_lineage, fingerprint, shared_dir
 from proplens.sources.tables import table_path
@@ -100,12 +105,20 @@ def _input_paths(base_dir: str) -> list[str]:
 
 def _search_key(spark: SparkSession, base_dir: str, kind: str, variant: str) -> str:
     fp = fingerprint(spark, _input_paths(base_dir))
-    settings = f"{kind}-{variant}-{DEPTH_GRID}-{NUM_FOLDS}-{NUM_TREES}-{GBT_ROUNDS}-{GBT_STEP}-{MODEL_SEED}-{STORE_VERSION}"
-    import hashlib
-
+    search = (kind, variant, DEPTH_GRID, NUM_FOLDS, NUM_TREES, GBT_ROUNDS, GBT_STEP, MODEL_SEED, STORE_VERSION)
+    rows = (TRAIN_FRACTION, M.SPLIT_SEED, M.FOLD_SEED, MODEL_FEATURES, REDUNDANT_FEATURES, sorted(DEFAULT_CAPS.items()))
+    settings = repr((search, rows))
     return f"{kind}-{variant}-{fp}-{hashlib.sha256(settings.encode()).hexdigest()[:10]}"
 
 
+def _search(store: ModelStore, key: str, rows: DataFrame, kind: str) -> M.TuneResult:
+    """Search on the training rows, going on from the scores that a stopped
+    search under the same key has left, and store the result."""
+    result = M.tune_depth(rows.filter("split = 'train'"), kind, known=store.scores(key), on_score=partial(store.save_score, key))
+    store.save(key, result)
+    return result
+
+
 def tuned(spark: SparkSession, base_dir: str, kind: str, rows: DataFrame | None = None) -> M.TuneResult:
     """The depth search of ``kind`` on the training rows, from the store if
     an identical search was stored before."""
@@ -115,9 +128,7 @@ def tuned(spark: SparkSession, base_dir: str, kind: str, rows: DataFrame | None
     if hit is not None:
         return hit
     rows = rows if rows is not None else split_rows(spark, base_dir)
-    result = M.tune_depth(rows.filter("split = 'train'"), kind)
-    store.save(key, result)
-    return result
+    return _search(store, key, rows, kind)
 
 
 def _tune_and_score(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
@@ -217,8 +228,7 @@ def leak_free_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
         key = _search_key(spark, base_dir, kind, "train_fitted")
         r = store.load(key)
         if r is None:
-            r = M.tune_depth(feats.filter("split = 'train'"), kind)
-            store.save(key, r)
+            r = _search(store, key, feats, kind)
         part = _metrics_row(kind, r, _scored(r.model, test))
         out = part if out is None else out.unionByName(part)
     return out

@@ -10,17 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 from proplens.schema import LISTING_SCHEMA
 from proplens.session import path_exists
 
+FILES_PER_BATCH = 1000
+
 
 def read_listing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The listing feed as a stream, with its declared schema.
 
     ``path`` is a folder of Parquet files, or one Parquet file (then its
     folder is watched for that file name only).  Files are taken oldest
-    first.
+    first, at most ``max_files_per_trigger`` (default ``FILES_PER_BATCH``) in
+    a batch, so a long backlog is worked off in steps of bounded size.
     """
     reader = spark.readStream.schema(LISTING_SCHEMA).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_BATCH))
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -7,9 +7,11 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from proplens.operators import models as M
+from proplens.operators.features import finalize_features
+from proplens.operators.model_store import ModelStore
 from proplens.plans import modeling
 from proplens.plans.features import model_rows
-from proplens.session import cut_lineage
+from proplens.session import cut_lineage, new_run_dir
 
 
 def test_split_and_folds_ignore_partitioning(spark):
@@ -64,3 +66,41 @@ def test_predict_nulls_rows_with_missing_features(spark):
     rows = spark.createDataFrame([(1, 1.0, 2.0), (2, None, 1.0), (3, 1.0, 2.0)], "listing_id bigint, a double, b double")
     got = {r.listing_id: r.prediction for r in M.predict(model, rows, ["a", "b"]).collect()}
     assert got[2] is None and got[1] == got[3]
+
+
+def test_stopped_search_goes_on_from_its_scores(spark):
+    rows = [(i, float(i % 7), float(i % 7) * 2 + i % 3, i % 2) for i in range(80)]
+    train = spark.createDataFrame(rows, "listing_id long, a double, y double, fold int")
+    store, fitted = ModelStore(spark, new_run_dir(spark, "models")), []
+
+    def search(stop_after=None):
+        def keep(fold, depth, r2):
+            if len(fitted) == stop_after:
+                raise InterruptedError
+            store.save_score("key", fold, depth, r2)
+            fitted.append((fold, depth))
+
+        return M.tune_depth(train, "random_forest", ["a"], "y", [1, 3], folds=2, parallelism=1, known=store.scores("key"), on_score=keep)
+
+    assert store.scores("key") == {}
+    with pytest.raises(InterruptedError):
+        search(stop_after=1)
+    assert list(store.scores("key")) == fitted and len(fitted) == 1
+    result = search()
+    assert sorted(fitted) == [(0, 1), (0, 3), (1, 1), (1, 3)]
+    again = search()
+    assert len(fitted) == 4 and again.mean_r2 == result.mean_r2 and again.best_depth == 3
+
+
+def test_finalize_drops_the_baseline_and_puts_the_label_last(spark):
+    rows = spark.createDataFrame([(7, 1.5, 1.0, 0.0, 2.0), (8, None, 0.0, 1.0, 3.0)], "listing_id long, price_in_lacs double, bhk double, rk double, area double")
+    got = finalize_features(rows, "listing_id", "price_in_lacs", drop=["rk"])
+    assert got.dtypes == [("listing_id", "bigint"), ("bhk", "float"), ("area", "float"), ("price_in_lacs", "float")]
+    assert sorted(map(tuple, got.collect())) == [(7, 1.0, 2.0, 1.5), (8, 0.0, 3.0, None)]
+
+
+def test_assembled_features_keep_rows_with_nulls(spark):
+    rows = spark.createDataFrame([(1, 2.0, 3, 4.0), (2, None, 5, None)], "listing_id long, a double, b int, y double")
+    first, second = sorted(M.assemble_features(rows, ["b", "a"], "y").collect())
+    assert tuple(first) == (1, [3.0, 2.0], 4.0)
+    assert second.features[0] == 5.0 and second.features[1] != second.features[1] and second.label is None
