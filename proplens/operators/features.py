@@ -178,26 +178,24 @@ def finalize_features(
     label: str,
     drop: Sequence[str] = (),
     dtype: str = "float",
-    order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Drop baseline indicators, put the label last and cast every column but
     the key to ``dtype`` in one projection."""
-    cols = list(order) if order is not None else [c for c in df.columns if c not in (key, label, *drop)] + [label]
-    return df.select(col(key), *[col(c).cast(dtype).alias(c) for c in cols if c not in drop])
+    cols = [c for c in df.columns if c not in (key, label, *drop)] + [label]
+    return df.select(col(key), *[col(c).cast(dtype).alias(c) for c in cols])
 
 
-def apply_preprocessing_state(
-    enriched: DataFrame,
-    state: DataFrame,
-    dtype: str = "double",
-    state_col: str = "state",
-) -> DataFrame:
-    """Turn enriched listing rows into model features with a fitted state.
+# The indicator that the others of its attribute imply.
+BASELINE_INDICATOR = indicator_name("bhk_or_rk", BHK_OR_RK_LEVELS[1])
+
+
+def encode_listings(enriched: DataFrame, state: DataFrame, state_col: str = "state") -> DataFrame:
+    """Enriched listing rows as numbers, with a fitted state: listing_id, the
+    baseline indicator and the feature-table columns.
 
     Logs are scaled with the stored extremes (values beyond them fall outside
     [0, 1]); indicators compare exact text; the state becomes its stored mean,
-    or the stored default for a state the state table lacks.  Every column but
-    listing_id is cast to ``dtype``; columns in feature-table order.
+    or the stored default for a state the state table lacks.
     """
     st = state.filter(F.col("step") != "state_mean").collect()  # a few numbers, however many states there are
     bounds = {c: [None, None] for c in SCALED_COLUMNS}
@@ -214,6 +212,12 @@ def apply_preprocessing_state(
     )
     df = enriched.withColumns({c: scale_expr(positive_log(c), *bounds[c]) for c in SCALED_COLUMNS})
     df = one_hot(df, "posted_by", POSTED_BY_LEVELS)
-    df = one_hot(df, "bhk_or_rk", BHK_OR_RK_LEVELS[:1])
+    df = one_hot(df, "bhk_or_rk", BHK_OR_RK_LEVELS)
     df = target_mean_encode(df, means, state_col, "state_mean_encoding", default=default)
-    return finalize_features(df, KEY, PRICE, dtype=dtype, order=FEATURE_TABLE_COLUMNS)
+    return df.select(KEY, BASELINE_INDICATOR, *FEATURE_TABLE_COLUMNS)
+
+
+def apply_preprocessing_state(enriched: DataFrame, state: DataFrame, dtype: str = "double", state_col: str = "state") -> DataFrame:
+    """Turn enriched listing rows into the feature table with a fitted state;
+    every column but listing_id is cast to ``dtype``."""
+    return finalize_features(encode_listings(enriched, state, state_col), KEY, PRICE, [BASELINE_INDICATOR], dtype)

@@ -1,4 +1,7 @@
-"""Analysis jobs over the feature table: correlations and price segments."""
+"""Analysis jobs over the feature table: correlations and price segments.
+
+Each builds the table from the data folder unless it is given one.
+"""
 
 from __future__ import annotations
 
@@ -11,20 +14,21 @@ from proplens.schema import FEATURE_TABLE_COLUMNS, FEATURES_NO_LABEL, KEY, MODEL
 from proplens.session import cut_lineage
 
 
-def written_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def written_feature_table(spark: SparkSession, base_dir: str, table: DataFrame | None = None) -> DataFrame:
     """The feature table written once to the shared folder, for analyses
     that read it in several passes."""
-    return cut_lineage(feature_table(spark, base_dir), "feature_table")
+    return cut_lineage(feature_table(spark, base_dir), "feature_table") if table is None else table
 
 
-def target_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+def target_correlation(spark: SparkSession, base_dir: str, table: DataFrame | None = None) -> DataFrame:
     """Pearson r of each feature-table column with the price label, ranked."""
-    return corr.target_correlation(written_feature_table(spark, base_dir), FEATURE_TABLE_COLUMNS, PRICE)
+    return corr.target_correlation(written_feature_table(spark, base_dir, table), FEATURE_TABLE_COLUMNS, PRICE)
 
 
-def spearman_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+def spearman_correlation(spark: SparkSession, base_dir: str, table: DataFrame | None = None) -> DataFrame:
     """Spearman r of each feature-table column with the price label."""
-    return corr.spearman_correlation(feature_table(spark, base_dir), FEATURE_TABLE_COLUMNS, PRICE)
+    table = feature_table(spark, base_dir) if table is None else table
+    return corr.spearman_correlation(table, FEATURE_TABLE_COLUMNS, PRICE)
 
 
 def approx_spearman_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,9 +36,9 @@ def approx_spearman_correlation(spark: SparkSession, base_dir: str) -> DataFrame
     return corr.approx_spearman_correlation(written_feature_table(spark, base_dir), FEATURE_TABLE_COLUMNS, PRICE)
 
 
-def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, base_dir: str, table: DataFrame | None = None) -> DataFrame:
     """Pearson r of every ordered pair of feature-table columns."""
-    return corr.correlation_matrix(written_feature_table(spark, base_dir), FEATURE_TABLE_COLUMNS)
+    return corr.correlation_matrix(written_feature_table(spark, base_dir, table), FEATURE_TABLE_COLUMNS)
 
 
 def drop_weak_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,18 +52,25 @@ def correlation_feature_pruning(spark: SparkSession, base_dir: str) -> DataFrame
     return corr.redundant_features(written_feature_table(spark, base_dir), FEATURES_NO_LABEL, 0.9)
 
 
+def _segmented(spark: SparkSession, base_dir: str, table: DataFrame | None) -> DataFrame:
+    return seg.target_segments(feature_table(spark, base_dir) if table is None else table, PRICE)
+
+
 def target_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Low, standard or high price segment of each feature-table row."""
     return seg.target_segments(feature_table(spark, base_dir).select(KEY, PRICE), PRICE)
 
 
-def segment_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return seg.segment_sizes(seg.target_segments(feature_table(spark, base_dir), PRICE))
+def segment_sizes(spark: SparkSession, base_dir: str, table: DataFrame | None = None) -> DataFrame:
+    """Number of feature-table rows in each price segment."""
+    return seg.segment_sizes(_segmented(spark, base_dir, table))
 
 
-def segment_means(spark: SparkSession, base_dir: str) -> DataFrame:
-    return seg.segment_means(seg.target_segments(feature_table(spark, base_dir), PRICE), FEATURES_NO_LABEL)
+def segment_means(spark: SparkSession, base_dir: str, table: DataFrame | None = None) -> DataFrame:
+    """Mean of each feature in each price segment."""
+    return seg.segment_means(_segmented(spark, base_dir, table), FEATURES_NO_LABEL)
 
 
-def segment_differences(spark: SparkSession, base_dir: str) -> DataFrame:
-    return seg.segment_differences(segment_means(spark, base_dir))
+def segment_differences(spark: SparkSession, base_dir: str, table: DataFrame | None = None) -> DataFrame:
+    """How far the segments' feature means lie apart."""
+    return seg.segment_differences(segment_means(spark, base_dir, table))

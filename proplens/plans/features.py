@@ -93,8 +93,7 @@ def finalize_features(spark: SparkSession, base_dir: str) -> DataFrame:
     BHK/RK indicator dropped, the label last, every column 32-bit."""
     rows = enriched(spark, base_dir)
     state = ft.fit_preprocessing_state(rows)
-    encoded = ft.apply_preprocessing_state(rows, state, dtype="double")
-    return ft.finalize_features(encoded, KEY, PRICE, dtype="float")
+    return ft.finalize_features(ft.encode_listings(rows, state), KEY, PRICE, [ft.BASELINE_INDICATOR])
 
 
 def prepare_feature_table(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
@@ -103,14 +102,15 @@ def prepare_feature_table(spark: SparkSession, base_dir: str, out_path: str | No
     return write_table(feature_table(spark, base_dir), path)
 
 
-def drop_redundant_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The feature table without ready_to_move and posted_by_dealer."""
-    return feature_table(spark, base_dir).drop(*REDUNDANT_FEATURES)
+def drop_redundant_features(spark: SparkSession, base_dir: str, table: DataFrame | None = None) -> DataFrame:
+    """The feature table, built unless given, without ready_to_move and posted_by_dealer."""
+    table = feature_table(spark, base_dir) if table is None else table
+    return table.drop(*REDUNDANT_FEATURES)
 
 
-def model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+def model_rows(spark: SparkSession, base_dir: str, table: DataFrame | None = None) -> DataFrame:
     """Feature-table rows usable for training: no null in any column."""
-    return drop_redundant_features(spark, base_dir).dropna()
+    return drop_redundant_features(spark, base_dir, table).dropna()
 
 
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:

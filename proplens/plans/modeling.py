@@ -53,9 +53,9 @@ def _spread(df: DataFrame) -> DataFrame:
     return rows
 
 
-def split_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+def split_rows(spark: SparkSession, base_dir: str, table: DataFrame | None = None) -> DataFrame:
     """Model rows with their split and fold, materialised in the shared folder."""
-    return _spread(M.assign_folds(M.train_test_split(model_rows(spark, base_dir))))
+    return _spread(M.assign_folds(M.train_test_split(model_rows(spark, base_dir, table))))
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -202,9 +202,9 @@ def _metrics_row(kind: str, result: M.TuneResult, scored: DataFrame) -> DataFram
     )
 
 
-def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Both tuned models on one split, side by side."""
-    rows = split_rows(spark, base_dir)
+def model_comparison(spark: SparkSession, base_dir: str, table: DataFrame | None = None) -> DataFrame:
+    """Both tuned models on one split of the feature table, side by side."""
+    rows = split_rows(spark, base_dir, table)
     test = rows.filter("split = 'test'")
     out = None
     for kind in MODELS:

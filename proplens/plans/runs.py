@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from proplens.operators import cleaning, distributions, profiling
 from proplens.plans import analysis, features, modeling
 from proplens.plans.inputs import cleaned
-from proplens.schema import AREA, CATEGORY_FEATURES, DEFAULT_CAPS, PRICE, PROFILE_FEATURES
+from proplens.schema import AREA, CATEGORY_FEATURES, DEFAULT_CAPS, LISTING_SCHEMA, PRICE, PROFILE_FEATURES
 from proplens.session import new_run_dir
 from proplens.sources.tables import read_listings
 
@@ -21,16 +22,23 @@ SUMMARY_SCHEMA = "section string, subject string, metric string, value double"
 
 
 def ingest_listings(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the feed with its declared schema, write the clean table and the
-    quarantine of outlier rows, and the input's null counts; return the
+    """Read the feed with its declared schema and write it in one pass as two
+    tables, ``listings/table=clean`` and, with the outlier rows,
+    ``listings/table=quarantine``; write the input's null counts; return the
     clean table."""
     out = out_dir or new_run_dir(spark, "ingest")
     raw = read_listings(spark, base_dir, declared=True)
     profiling.null_counts(raw).write.parquet(f"{out}/null_counts")
-    flagged = raw.withColumn("__out", cleaning.is_over_cap(DEFAULT_CAPS))
-    flagged.filter(~F.col("__out")).drop("__out").write.parquet(f"{out}/clean")
-    flagged.filter(F.col("__out")).drop("__out").write.parquet(f"{out}/quarantine")
-    return spark.read.schema(raw.schema).parquet(f"{out}/clean")
+    target = F.when(cleaning.is_over_cap(DEFAULT_CAPS), "quarantine").otherwise("clean")
+    raw.withColumn("table", target).write.partitionBy("table").parquet(f"{out}/listings")
+    return ingested(spark, out, "clean")
+
+
+def ingested(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The 'clean' or 'quarantine' table of an ingest; empty if it got no rows."""
+    schema = StructType([*LISTING_SCHEMA.fields, StructField("table", StringType())])
+    rows = spark.read.schema(schema).parquet(f"{out_dir}/listings")
+    return rows.filter(F.col("table") == name).drop("table")
 
 
 def _long(df: DataFrame, section: str, subject, metrics: list[str]) -> DataFrame:
@@ -58,12 +66,12 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def explore_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Null profile of the feed, then on cleaned listings: category counts,
-    price box statistics per attribute, the area histogram, its density and
-    the price-on-area line."""
+def explore_listings(spark: SparkSession, base_dir: str, clean: DataFrame | None = None) -> DataFrame:
+    """Null profile of the feed, then on cleaned listings (``clean`` if given):
+    category counts, price box statistics per attribute, the area histogram,
+    its density and the price-on-area line."""
     raw = read_listings(spark, base_dir)
-    df = cleaned(spark, base_dir)
+    df = cleaned(spark, base_dir) if clean is None else clean
     nulls = profiling.null_counts(raw)
     counts = profiling.category_counts(df, CATEGORY_FEATURES)
     boxes = distributions.category_price_profiles(df, PROFILE_FEATURES, PRICE)
@@ -83,15 +91,17 @@ def explore_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def analyse_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def analyse_feature_table(spark: SparkSession, base_dir: str, table: DataFrame | None = None) -> DataFrame:
     """Label correlations (Pearson and Spearman), the correlation matrix and
-    the price-segment comparison of the feature table."""
-    tc = analysis.target_correlation(spark, base_dir)
-    sp = analysis.spearman_correlation(spark, base_dir)
-    cm = analysis.correlation_matrix(spark, base_dir)
-    sizes = analysis.segment_sizes(spark, base_dir)
-    means = analysis.segment_means(spark, base_dir)
-    diffs = analysis.segment_differences(spark, base_dir)
+    the price-segment comparison of the feature table, which is built once
+    unless given."""
+    table = analysis.written_feature_table(spark, base_dir, table)
+    tc = analysis.target_correlation(spark, base_dir, table)
+    sp = analysis.spearman_correlation(spark, base_dir, table)
+    cm = analysis.correlation_matrix(spark, base_dir, table)
+    sizes = analysis.segment_sizes(spark, base_dir, table)
+    means = analysis.segment_means(spark, base_dir, table)
+    diffs = analysis.segment_differences(spark, base_dir, table)
     pair = F.concat_ws("~", F.col("feature_a"), F.col("feature_b"))
     return _union(
         [
@@ -116,10 +126,10 @@ def listing_analysis_run(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = [
         _long(clean.agg(F.count(F.lit(1)).alias("rows")), "ingest", F.lit("clean"), ["rows"]),
         _long(ft_table.agg(F.count(F.lit(1)).alias("rows")), "feature_table", F.lit("rows"), ["rows"]),
-        explore_listings(spark, base_dir),
-        analyse_feature_table(spark, base_dir),
+        explore_listings(spark, base_dir, clean),
+        analyse_feature_table(spark, base_dir, ft_table),
         _long(
-            modeling.model_comparison(spark, base_dir),
+            modeling.model_comparison(spark, base_dir, ft_table),
             "model_comparison",
             F.col("model"),
             ["best_depth", "cv_r2", "test_r2", "test_rmse", "test_mse"],

@@ -71,11 +71,13 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     Used before multi-pass work (model searches, rank tables) so that later
     passes, and any task retried after a lost executor, read the table
     instead of recomputing the plan.  The input is computed once, and the
-    table read back carries file statistics the planner can size.
+    table read back carries file statistics the planner can size.  The table
+    is removed when the application ends.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
     df.write.parquet(path)
+    delete_at_end(spark, path)
     return spark.read.parquet(path)
 
 
@@ -129,6 +131,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def delete_at_end(spark: SparkSession, path: str) -> None:
+    """Have a folder that this library wrote in the same run removed when the application ends."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(p)
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this library wrote in the same run."""
     jvm = spark.sparkContext._jvm
