@@ -1,8 +1,8 @@
 """From raw documents to token files: the stages of a training corpus.
 
 ``run`` applies ``STAGES`` one after another to a folder's documents.  Each stage
-takes what the one before kept, written as Parquet in the shared folder, so a
-stopped run loses one stage at most.
+takes what the one before kept, written as Parquet in the shared folder, so a lost
+executor never costs more than work of the stage it was in.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from proplens.session import new_run_dir
+from proplens.session import delete_at_end, new_run_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,8 +15,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     Later steps, and tasks repeated after an executor is lost, then read the
-    table instead of computing it again.
+    table instead of computing it again.  It is removed when the application ends.
     """
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
+    delete_at_end(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
