@@ -19,6 +19,13 @@ still join two components: the classes of a run that have a candidate in another
 component are compared in full, as one group.  A product of the group's shingle table
 with itself counts what all its pairs share, so no pairs are listed, however many
 members of a large group are almost similar enough.
+
+A region of more than ``RUN`` classes, such as thousands of texts on one template, is
+too crowded for runs to bring all its pairs together.  There the second pass looks
+shingles up instead.  With all shingles in one order, rare ones first, the first one
+that two similar sets share stands in the first seventh of the smaller set and in the
+first quarter of the larger.  So classes are compared if they share a shingle there,
+which a template's own shingles, being frequent, seldom are.
 """
 
 from __future__ import annotations
@@ -41,6 +48,8 @@ DEEPER = 8  # further values that order a region
 BITS = 512  # of a sketch; its estimate has a standard error of 0.03 at a similarity of 0.75
 LEAST_ESTIMATE = 0.65  # pairs estimated below are not confirmed
 RUN = 1024
+CELL = RUN // 2  # classes with a common shingle are compared in blocks of about so many
+RANKS = 1 << 18  # counters that put shingles in order; sharing one costs time only
 GROUP_SHINGLES = 1 << 20  # a group compared in full has twice as many at most, or two texts
 NUMERATOR, DENOMINATOR = 75, 100
 
@@ -172,9 +181,9 @@ def _pairs(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x[0]), pa.array(x[1])], ["a", "b"])
 
 
-def _central_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _central_pairs(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     a, b = [], []
-    for node, _, size, sketch in _runs(batches, RUN):
+    for node, _, size, sketch in _runs(batches, most):
         like = _estimates(size, sketch)
         near = like >= LEAST_ESTIMATE
         degree = near.sum(axis=1)
@@ -192,8 +201,8 @@ def _central_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Classes of a run with candidates in other components, in groups of bounded size that together hold every such pair."""
-    for node, component, size, sketch in _runs(batches, RUN):
+    """Classes of a region with candidates in other components, in groups of bounded size that together hold every such pair."""
+    for node, component, size, sketch in _runs(batches, 1 << 62):
         if (component == component[0]).all():
             continue
         near = (_estimates(size, sketch) >= LEAST_ESTIMATE) & (component[:, None] != component[None, :])
@@ -214,6 +223,11 @@ def _sorted_regions(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange("region", "order").sortWithinPartitions("region", "order").select("region", "node", "component", "n_shingles", "sketch")
 
 
+def _whole_regions(rows: DataFrame) -> DataFrame:
+    """Rows of a region next to each other in one partition, for regions of bounded size."""
+    return rows.repartition("region").sortWithinPartitions("region").select("region", "node", "component", "n_shingles", "sketch")
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with np.errstate(over="ignore"):
         for batch in batches:
@@ -285,7 +299,73 @@ def _confirmed_groups(groups: DataFrame, classes: DataFrame, docs: DataFrame) ->
     return stored(members.groupBy("number").applyInArrow(_linked, "a long, b long"), "links")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def _rank(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(RANKS)).astype(np.int64)
+
+
+def _ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    times = np.zeros(RANKS, dtype=np.int64)
+    for batch in batches:
+        for x in batch.column(0):
+            times += np.bincount(_rank(np.frombuffer(x.as_buffer(), dtype=np.uint64)), minlength=RANKS)
+    found = np.flatnonzero(times)
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times[found])], ["rank", "times"])
+
+
+def _rarest(shared):
+    """Each set's rarest shingles: those that it may share first with a smaller set, marked if also with a larger one."""
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for x in batch.column(2):
+                x = np.frombuffer(x.as_buffer(), dtype=np.uint64)
+                found.append(x[np.lexsort((x, shared.value[_rank(x)]))][: len(x) * (DENOMINATOR - NUMERATOR) // DENOMINATOR + 1])
+            if not found:
+                continue
+            size = np.array([len(x.as_buffer()) // 8 for x in batch.column(2)])
+            taken = np.array([len(x) for x in found])
+            place = np.arange(taken.sum()) - np.repeat(np.cumsum(taken) - taken, taken)
+            early = place <= np.repeat(size * (DENOMINATOR - NUMERATOR) // (DENOMINATOR + NUMERATOR), taken)
+            node, component = (np.repeat(batch.column(i).to_numpy(), taken) for i in (0, 1))
+            columns = np.concatenate(found).view(np.int64), node, component, early.astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "node", "component", "early"])
+
+    return rarest
+
+
+def _crowded_groups(crowded: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Groups, as of ``_open_groups``, that hold every pair of similar classes in different components.
+
+    A pair needs a shingle that is early in one of its sets, and two components.  So
+    of the classes with a shingle, either those where it is early or those outside the
+    largest component, whichever are fewer, are compared with all others.  Both sides
+    are cut into blocks, and each pair of blocks is a region of its own.
+    """
+    sets = _shingles_of(crowded.select("node"), classes, docs)
+    counted = sets.select("shingles").mapInArrow(_ranked, "rank long, times long").groupBy("rank").agg(F.sum("times").alias("times")).toArrow()
+    times = np.zeros(RANKS, dtype=np.int64)
+    times[counted["rank"].to_numpy()] = counted["times"].to_numpy()
+    order = docs.sparkSession.sparkContext.broadcast(times)
+    placed = sets.join(crowded.select("node", "component"), "node").select("node", "component", "shingles")
+    rare = stored(placed.mapInArrow(_rarest(order), "shingle long, node long, component long, early long"), "rare-shingles")
+
+    parts = rare.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.sum("early").alias("early"), F.bit_xor(F.xxhash64("node")).alias("members"))
+    lists = parts.groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("early").alias("n_early"), F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"), F.bit_xor("members").alias("members"))
+    lists = lists.where("parts > 1 and n_early > 0").withColumn("by_early", F.expr("n_early <= n - main.n"))
+    # Shingles with the same classes need one comparison, by the one that takes least.
+    lists = lists.withColumn("few", F.expr("if(by_early, n_early, n - main.n)")).groupBy("n", "members").agg(F.min(F.struct("few", "shingle", "by_early", "main")).alias("x"))
+    lists = lists.select("n", "x.few", "x.shingle", "x.by_early", F.col("x.main.component").alias("main"))
+    lists = lists.withColumn("left", F.expr(f"if(n <= {CELL}, 1, cast(ceil(few / {CELL}) as int))")).withColumn("right", F.expr(f"if(n <= {CELL}, 0, cast(ceil((n - few) / {CELL}) as int))"))
+
+    at = rare.join(stored(lists, "lists"), "shingle").withColumn("on_left", F.expr("right = 0 or if(by_early, early = 1, component <> main)"))
+    at = at.withColumn("block", F.expr("if(on_left, pmod(xxhash64(node), left), left + pmod(xxhash64(node), greatest(right, 1)))"))
+    cells = "transform(sequence(0, if(on_left, left + right, left) - 1), i -> xxhash64(shingle, least(i, block), greatest(i, block)))"
+    at = at.select("node", "component", F.explode(F.expr(cells)).alias("region")).join(crowded.select("node", "n_shingles", "sketch"), "node")
+    return _whole_regions(at).mapInArrow(_open_groups, "number long, node long, component long")
+
+
+def near_duplicates(docs: DataFrame, run: int = RUN) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id and kept.
 
     Texts are lower-cased (A-Z only) and cut at white space.  Documents are
@@ -296,6 +376,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Null, empty and blank texts have no shingles and link with nothing.  Rows
     that repeat a doc_id each give a row; with equal texts they are alike.  A
     row with a null doc_id is kept on its own.  Other columns are ignored.
+
+    ``run`` is the number of neighbours compared at a time; it changes the cost, not
+    the result.
     """
     signed = stored(signatures(docs), "signatures")
     classes = signed.where("node is not null and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
@@ -307,13 +390,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     met = stored(trees.join(shared, "region"), "regions")
     met = stored(met.join(first.select("node", "n_shingles", "sketch"), "node"), "regions")
 
-    pairs = _sorted_regions(met.withColumn("component", F.col("node"))).mapInArrow(_central_pairs, "a long, b long").distinct()
+    pairs = _sorted_regions(met.withColumn("component", F.col("node"))).mapInArrow(lambda batches: _central_pairs(batches, run), "a long, b long").distinct()
     links = _confirmed_pairs(pairs, classes, docs)
     found = stored(connected_components(links), "components")
 
     rest = met.join(found, "node", "left").withColumn("component", F.coalesce("root", "node")).where("size > 2")
-    groups = _sorted_regions(rest).mapInArrow(_open_groups, "number long, node long, component long").distinct()
-    links = links.unionByName(_confirmed_groups(groups, classes, docs))
+    groups = _whole_regions(rest.where(F.col("size") <= run)).mapInArrow(_open_groups, "number long, node long, component long")
+    crowds = rest.where(F.col("size") > run)
+    mixed = crowds.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    crowded = stored(crowds.join(mixed, "region", "left_semi").select("node", "component", "n_shingles", "sketch").dropDuplicates(["node"]), "crowded")
+    if not crowded.isEmpty():
+        groups = groups.unionByName(_crowded_groups(crowded, classes, docs))
+    links = links.unionByName(_confirmed_groups(groups.distinct(), classes, docs))
     found = connected_components(links)
 
     named = stored(classes.select("node", "doc_id").join(found, "node", "left").withColumn("root", F.coalesce("root", "node")), "named")

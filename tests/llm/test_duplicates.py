@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 import numpy as np
 
@@ -37,6 +38,21 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in left.collect()) == sorted(set(want.values()))
 
 
+def test_near_duplicates_among_many_texts_on_one_template(spark):
+    rng = random.Random(8)
+    new = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    template, texts = new(112), []
+    for _ in range(300):
+        own = new(22)
+        texts.append(template + own)
+        texts.append(template + own[:4] + new(18))
+    sets = [_shingles(" ".join(t)) for t in texts]
+    links = [(i, j) for i, x in enumerate(sets) for j, y in enumerate(sets[:i]) if 100 * len(x & y) >= 75 * len(x | y)]
+    assert len(links) == 300
+    got = {r.doc_id: r.component_id for r in near_duplicates(corpus(spark, [" ".join(t) for t in texts]), run=16).collect()}
+    assert got == components(range(len(texts)), links)
+
+
 def test_near_duplicates_of_repeated_null_and_no_rows(spark):
     schema = "doc_id long, text string"
     rows = [(3, "a b c d e f"), (3, "a b c d e f"), (None, "a b c d e f"), (2, "A b c d e f")]
