@@ -46,7 +46,7 @@ TREES = 24
 ROOT = 3  # values that a region shares: a pair of similarity 0.75 meets in one of 24 trees but for 2 in a million
 DEEPER = 8  # further values that order a region
 BITS = 512  # of a sketch; its estimate has a standard error of 0.03 at a similarity of 0.75
-LEAST_ESTIMATE = 0.65  # pairs estimated below are not confirmed
+LEAST_ESTIMATE = 0.6  # pairs estimated below are not confirmed: of those at 0.75, fewer than one in a million
 RUN = 1024
 CELL = RUN // 2  # classes with a common shingle are compared in blocks of about so many
 RANKS = 1 << 18  # counters that put shingles in order; sharing one costs time only

@@ -1,11 +1,12 @@
 import hashlib
+import math
 import random
 
 import numpy as np
 
 from proplens.llm.embeddings import linked_vectors
 from proplens.llm.graph import connected_components
-from proplens.llm.minhash import drop_near_duplicates, near_duplicates
+from proplens.llm.minhash import BITS, LEAST_ESTIMATE, drop_near_duplicates, near_duplicates
 from proplens.llm.substrings import without_repeats
 from tests.llm.texts import LOWER, SPACED, components, corpus, made_up
 
@@ -53,6 +54,12 @@ def test_near_duplicates_among_many_texts_on_one_template(spark):
     assert got == components(range(len(texts)), links)
 
 
+def test_sketches_lose_no_pair_in_a_million():
+    # Two sketches agree in a bit with probability (1 + similarity) / 2, which is 7/8 at 0.75.
+    lost = sum(math.comb(BITS, n) * 7**n for n in range(BITS + 1) if 2 * n / BITS - 1 < LEAST_ESTIMATE)
+    assert lost * 1_000_000 < 8**BITS
+
+
 def test_near_duplicates_of_repeated_null_and_no_rows(spark):
     schema = "doc_id long, text string"
     rows = [(3, "a b c d e f"), (3, "a b c d e f"), (None, "a b c d e f"), (2, "A b c d e f")]
