@@ -50,6 +50,17 @@ def test_mix_stays_within_a_block_of_its_weights(spark):
         assert all(abs(placed.count(s) - w * n) < 1 for s, w in weights.items())
 
 
+def test_mix_keeps_the_weight_of_a_large_source_among_many_small_ones(spark):
+    large, small = 1000, 2000
+    source = F.when(F.col("id") < large, "large").otherwise(F.concat(F.lit("small "), F.col("id").cast("string")))
+    docs = spark.range(large + small).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), BLOCK).alias("text"), source.alias("source"))
+    weights = {"large": 1 / 3} | {f"small {i}": 2 / 3 / small for i in range(large, large + small)}
+    rows = scheduled(docs, weights).select("source", "_slot").orderBy("_slot").collect()
+    assert [r._slot for r in rows[:2900]] == list(range(2900))
+    placed = np.cumsum([r.source == "large" for r in rows[:2900]])
+    assert np.abs(placed - np.arange(1, 2901) / 3).max() < 2
+
+
 def test_mix_keeps_every_row(spark):
     docs = corpus(spark, made_up(3))
     docs = docs.unionByName(docs.limit(5))
