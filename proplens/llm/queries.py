@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from proplens.llm import chat, decontaminate, embeddings, licenses, minhash, mixing, quality, substrings, token_files, toxicity
 from proplens.llm.fitting import in_fold
@@ -51,8 +52,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without runs of 13 words that an earlier one has."""
-    return substrings.without_repeats(table(spark, folder, "documents"))
+    """What is left of every document without runs of 13 words that an earlier one has, as a checksum."""
+    left = substrings.without_repeats(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,6 @@ once a page, and the answers are small.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -183,27 +182,26 @@ def _reporter(parts: int, lengths: list[int]):
                 np.add.at(cover, removed, 1)
                 np.subtract.at(cover, np.minimum(removed + WINDOW, len(w.hash)), 1)
                 gone = np.cumsum(cover)[:-1] > 0
-                body, sums, counts = w.data.tobytes(), [], []
+                body, texts, counts = w.data.tobytes(), [], []
                 for a, b in zip(w.first, w.first[1:]):
                     keep = np.flatnonzero(~gone[a:b]) + a
                     counts.append(b - a - len(keep))
-                    kept = b" ".join([body[i:j] for i, j in zip(w.start[keep].tolist(), w.end[keep].tolist())])
-                    sums.append(hashlib.sha256(kept).hexdigest())
+                    texts.append(b" ".join([body[i:j] for i, j in zip(w.start[keep].tolist(), w.end[keep].tolist())]))
                 own = pa.array(page.ids, mask=page.ids == np.iinfo(np.int64).min)
-                yield pa.RecordBatch.from_arrays([own, pa.array(w.counts()), pa.array(counts, pa.int64()), pa.array(sums)], ["doc_id", "n_words", "n_removed", "kept_sha256"])
+                yield pa.RecordBatch.from_arrays([own, pa.array(w.counts()), pa.array(counts, pa.int64()), pa.array(texts, pa.binary()).view(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
 
     return report
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_words, n_removed and kept_sha256.
+    """One row per row of ``docs``: doc_id, n_words, n_removed and kept_text.
 
     Words are cut at white space and compared as they are.  A word is removed if any
     run of 13 words around it also stands in a document with a smaller doc_id; runs
-    are judged on the texts given, not on what is left of them.  The hash is that of
-    the kept words joined by single spaces.
+    are judged on the texts given, not on what is left of them.  ``kept_text`` has the
+    other words, joined by single spaces.
 
-    Null and empty texts have no words.  Rows that repeat a doc_id don't remove each
+    Null and empty texts have no words, and an empty text is kept of them.  Rows that repeat a doc_id don't remove each
     other's text.  A null doc_id counts as the smallest.  Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -221,4 +219,4 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         if length == WINDOW or new.isEmpty():
             break
         length = _longer(length)
-    return known.mapInArrow(_reporter(parts, lengths), "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    return known.mapInArrow(_reporter(parts, lengths), "doc_id long, n_words long, n_removed long, kept_text string")

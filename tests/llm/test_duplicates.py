@@ -7,6 +7,7 @@ import numpy as np
 from proplens.llm.embeddings import linked_vectors
 from proplens.llm.graph import connected_components
 from proplens.llm.minhash import BITS, LEAST_ESTIMATE, drop_near_duplicates, near_duplicates
+from proplens.llm.queries import repeated_passages
 from proplens.llm.substrings import without_repeats
 from tests.llm.texts import LOWER, SPACED, components, corpus, made_up
 
@@ -68,9 +69,11 @@ def test_near_duplicates_of_repeated_null_and_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
 
 
-def test_repeated_passages_equal_a_plain_count(spark):
+def test_repeated_passages_equal_a_plain_count(spark, tmp_path):
     texts = made_up(1)
-    got = {r.doc_id: tuple(r)[1:] for r in without_repeats(corpus(spark, texts)).collect()}
+    corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: tuple(r)[1:] for r in repeated_passages(spark, str(tmp_path)).collect()}
+    left = {r.doc_id: r.kept_text for r in without_repeats(corpus(spark, texts)).collect()}
     first = {}
     for i, text in enumerate(texts):
         w, gone = SPACED.findall(text or ""), set()
@@ -79,6 +82,7 @@ def test_repeated_passages_equal_a_plain_count(spark):
                 gone.update(range(k, k + 13))
         kept = " ".join(x for k, x in enumerate(w) if k not in gone)
         assert got[i] == (len(w), len(gone), hashlib.sha256(kept.encode()).hexdigest()), i
+        assert left[i] == kept, i
     assert sum(n for _, n, _ in got.values()) > 1000
     assert without_repeats(corpus(spark, [])).count() == 0
 
