@@ -58,8 +58,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A window is any ``WINDOW`` consecutive words of an item, or all words of an item
     that has fewer.  Returns doc_id, n_words, n_hit (words inside any occurrence of
-    a window), n_items and items_sha256 (the items with occurring windows; a hash of
-    their ids, sorted as strings and joined by commas) and contaminated (n_hit > 0).
+    a window), items (the ids of the items with occurring windows, sorted as strings)
+    and contaminated (n_hit > 0).
 
     Null and empty texts have no words.  Items without words match nothing; items
     with a null id count as hits but aren't listed.  Repeated rows get equal results.
@@ -97,8 +97,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
-        F.size(items).cast("long").alias("n_items"),
-        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        items.alias("items"),
         F.col("n_hit").isNotNull().alias("contaminated"),
     )
 

@@ -25,7 +25,9 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold ten consecutive words of a benchmark item."""
-    return decontaminate.benchmark_overlap(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    found = decontaminate.benchmark_overlap(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    items = F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

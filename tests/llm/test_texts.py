@@ -13,7 +13,7 @@ from proplens.llm.mixing import BLOCK, mixed, scheduled
 from tests.llm.texts import LOWER, PLAIN, corpus, made_up
 
 
-def test_benchmark_overlap_equals_a_plain_search(spark):
+def test_benchmark_overlap_equals_a_plain_search(spark, tmp_path):
     texts = made_up(2)
     plain = lambda t: PLAIN.findall((t or "").translate(LOWER))
     items = [(1, texts[45]), (2, texts[101]), (10, "one"), (3, "TWO, words!"), (4, None), (5, ""), (2, texts[101]), (6, "nowhere to be found at all")]
@@ -23,7 +23,10 @@ def test_benchmark_overlap_equals_a_plain_search(spark):
         for k in range(len(w) - min(len(w), 10) + 1) if w else ():
             windows.setdefault(tuple(w[k : k + 10]), set()).add(str(item))
     docs, benchmark = corpus(spark, texts), spark.createDataFrame(items, "item_id long, text string")
-    got = {r.doc_id: tuple(r)[1:] for r in benchmark_overlap(docs, benchmark).collect()}
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+    got = {r.doc_id: tuple(r)[1:] for r in queries.benchmark_contamination(spark, str(tmp_path)).collect()}
+    listed = {r.doc_id: r["items"] for r in benchmark_overlap(docs, benchmark).collect()}
     bad = set()
     for i, text in enumerate(texts):
         w, hit, found = plain(text), set(), set()
@@ -34,6 +37,7 @@ def test_benchmark_overlap_equals_a_plain_search(spark):
                     found |= windows[tuple(w[k : k + n])]
         bad |= {i} if hit else set()
         assert got[i] == (len(w), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit)), i
+        assert listed[i] == sorted(found), i
     assert len(bad) > 50
     assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == set(range(len(texts))) - bad
     assert benchmark_overlap(corpus(spark, []), benchmark).count() == 0
