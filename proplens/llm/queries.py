@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proplens.llm import chat, decontaminate, embeddings, licenses, minhash, mixing, quality, substrings, token_files, toxicity
+from proplens.llm import alignment, chat, decontaminate, embeddings, licenses, minhash, mixing, quality, search, substrings, token_files, toxicity
 from proplens.llm.fitting import in_fold
 from proplens.llm.tables import table
 from proplens.session import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +81,16 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as each of its participants would have to continue it."""
     return chat.perspectives(table(spark, folder, "conversations"))
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with the groups as a checksum."""
+    files = [alignment.read_bytes(spark, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)) for name in ALIGNED_TOKENIZERS]
+    aligned = alignment.align_tokens(table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for the words of each benchmark item."""
+    return search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
