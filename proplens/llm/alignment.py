@@ -27,12 +27,9 @@ from pyspark.sql import functions as F
 from proplens.llm.tables import stored
 from proplens.llm.words import SLICE_BYTES, slices
 
-REMEMBERED = 200_000  # windows; a worker forgets them all when it has more
+REMEMBERED = 100_000  # windows; a worker forgets them all when it has more
 
-PAGES = (
-    "page long, doc_ids array<long>, n_a array<long>, n_b array<long>, n_windows array<int>, windows array<int>, "
-    "n_ids array<int>, ids array<int>, n_groups array<int>, n_links array<int>, links array<int>, pairs array<long>, times array<long>"
-)
+PAGES = "page long, pairs array<long>, times array<long>, body binary"
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 SIGNS = ",|;"  # between ids, between the sides of a group, and after it
 _NULL = np.iinfo(np.int64).min
@@ -215,8 +212,23 @@ def _tokenizers(definition: str, model: bytes) -> tuple[Tokenizer, Tokenizer]:
     return byte_level(definition), sentence_pieces(model)
 
 
-def _one(values: np.ndarray | list, kind: pa.DataType) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
+def _one(values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
+
+
+def _packed(arrays: dict[str, np.ndarray]) -> bytes:
+    """Arrays of integers as a compressed Arrow stream, small ones in 32 bits."""
+    narrow = lambda x: x if x.dtype == np.int64 and len(x) and max(x.max(), -x.min()) >= 1 << 31 else x.astype(np.int32)
+    batch = pa.RecordBatch.from_arrays([_one(narrow(x)) for x in arrays.values()], list(arrays))
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(body: pa.Buffer) -> dict[str, np.ndarray]:
+    batch = pa.ipc.open_stream(body).read_next_batch()
+    return {name: column.values.to_numpy().astype(np.int64) for name, column in zip(batch.schema.names, batch.columns)}
 
 
 def _pager(files):
@@ -232,23 +244,10 @@ def _pager(files):
                 pairs, link = np.unique(forms.links, return_inverse=True)
                 often = np.repeat(np.bincount(windows, minlength=len(used)), forms.n_links)
                 times = np.bincount(link, often, len(pairs)).astype(np.int64)
-                long, int_ = pa.int64(), pa.int32()
-                columns = {
-                    "page": pa.array([number]),
-                    "doc_ids": _one(ids.slice(row, len(texts)), long),
-                    "n_a": _one(n_a, long),
-                    "n_b": _one(n_b, long),
-                    "n_windows": _one(n_windows, int_),
-                    "windows": _one(windows, int_),
-                    "n_ids": _one(forms.n_ids, int_),
-                    "ids": _one(forms.ids, int_),
-                    "n_groups": _one(forms.n_groups, int_),
-                    "n_links": _one(forms.n_links, int_),
-                    "links": _one(link, int_),
-                    "pairs": _one(pairs, long),
-                    "times": _one(times, long),
-                }
-                yield pa.RecordBatch.from_pydict(columns)
+                body = {"doc_ids": ids.slice(row, len(texts)).to_numpy(), "n_a": n_a, "n_b": n_b, "n_windows": n_windows, "windows": windows, "link": link}
+                body |= {field.name: getattr(forms, field.name) for field in fields(forms) if field.name != "links"}
+                columns = [pa.array([number]), _one(pairs), _one(times), pa.array([_packed(body)], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["page", "pairs", "times", "body"])
                 number += 1
 
     return pages
@@ -279,14 +278,14 @@ def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each document of the pages, whose pairs come with what they count."""
     for batch in batches:
         for page in range(batch.num_rows):
-            lists = {name: column[page].values for name, column in zip(batch.schema.names, batch.columns)}
-            own = {name: np.zeros(0, np.int64) if x is None else x.to_numpy(zero_copy_only=False).astype(np.int64) for name, x in lists.items()}
-            links, n_links, windows, n_windows = (own[c] for c in ("links", "n_links", "windows", "n_windows"))
-            of_form = own["n_groups"], n_links, _sums(own["best"][links], n_links), _sums(own["counts"][links], n_links)
+            counts, best = (x.values.to_numpy(zero_copy_only=False).astype(np.int64) if x.is_valid else np.zeros(0, np.int64) for x in (batch["counts"][page], batch["best"][page]))
+            own = _unpacked(batch["body"][page].as_buffer())
+            link, n_links, windows, n_windows = (own[c] for c in ("link", "n_links", "windows", "n_windows"))
+            of_form = own["n_groups"], n_links, _sums(best[link], n_links), _sums(counts[link], n_links)
             of_doc = [pa.array(_sums(x[windows], n_windows)) for x in of_form]
             groups = _groups(own["ids"][_runs(own["n_ids"], windows)], own["n_a"] + own["n_b"]).cast(pa.string())
             ids = pa.array(own["doc_ids"], mask=own["doc_ids"] == _NULL)
-            yield pa.RecordBatch.from_arrays([ids, lists["n_a"], lists["n_b"], *of_doc, groups], [c.split()[0] for c in ALIGNED.split(", ")])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(own["n_a"]), pa.array(own["n_b"]), *of_doc, groups], [c.split()[0] for c in ALIGNED.split(", ")])
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -320,4 +319,4 @@ def align_tokens(docs: DataFrame, byte_level_json: bytes, sentence_piece_model:
     known = each.select("page", "place", "pairs").join(counts, "pairs").groupBy("page")
     known = known.agg(F.sort_array(F.collect_list(F.struct("place", "n", "best"))).alias("x")).select(F.col("page").alias("_page"), F.col("x.n").alias("counts"), F.col("x.best").alias("best"))
     whole = pages.join(known, pages["page"] == known["_page"], "left")
-    return whole.select("doc_ids", "n_a", "n_b", "n_windows", "windows", "n_ids", "ids", "n_groups", "n_links", "links", "counts", "best").mapInArrow(_report, ALIGNED)
+    return whole.select("body", "counts", "best").mapInArrow(_report, ALIGNED)
