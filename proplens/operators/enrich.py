@@ -32,7 +32,7 @@ def lookup_union(lists: Mapping[str, DataFrame]) -> DataFrame:
     return out.distinct()
 
 
-def _stripped(name: str) -> Column:
+def stripped(name: str) -> Column:
     """The column without white space of any kind at its ends."""
     return F.regexp_replace(name, r"(?U)^\s+|\s+$", "").alias(name)
 
@@ -48,8 +48,8 @@ def city_state_resolution(lists: Mapping[str, DataFrame]) -> DataFrame:
     for priority, (name, df) in enumerate(lists.items(), start=1):
         frames.append(
             df.select(
-                _stripped("city"),
-                _stripped("state"),
+                stripped("city"),
+                stripped("state"),
                 F.lit(priority).alias("priority"),
                 F.lit(name).alias("source"),
             )
@@ -129,6 +129,12 @@ def unmatched_cities(df: DataFrame, lists: Mapping[str, DataFrame], address: str
     return counts.join(known_b, counts["city_token"] == known_b["city"], "left_anti")
 
 
+def without_city(df: DataFrame, pairs: DataFrame, address: str = ADDRESS) -> DataFrame:
+    """Rows whose city token, by exact text, is in no row of ``pairs``; null tokens are in none."""
+    known = bounded_broadcast(pairs.select(F.col("city").alias("__city")).distinct())
+    return df.join(known, city_token(address) == F.col("__city"), "left_anti")
+
+
 def ambiguous_cities(df: DataFrame, pairs: DataFrame, address: str = ADDRESS) -> DataFrame:
     """Cities with two or more pairs, their listing rows, and the extra rows
     the state join adds for them: ``listings * (n_pairs - 1)``."""
@@ -140,7 +146,7 @@ def ambiguous_cities(df: DataFrame, pairs: DataFrame, address: str = ADDRESS) ->
         .groupBy("city_token")
         .agg(F.count(F.lit(1)).alias("listings"))
     )
-    out = multi_b.join(F.broadcast(hits), multi_b["city"] == hits["city_token"], "left")
+    out = multi_b.join(bounded_broadcast(hits), multi_b["city"] == hits["city_token"], "left")
     listings = F.coalesce(F.col("listings"), F.lit(0)).cast("bigint")
     return out.select(
         F.col("city"),
@@ -163,8 +169,10 @@ __all__ = [
     "listing_tokens",
     "lookup_left_join",
     "lookup_union",
+    "stripped",
     "unmatched_cities",
     "with_city_token",
+    "without_city",
 ]
 
 

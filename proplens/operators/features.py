@@ -189,9 +189,9 @@ def finalize_features(
 BASELINE_INDICATOR = indicator_name("bhk_or_rk", BHK_OR_RK_LEVELS[1])
 
 
-def encode_listings(enriched: DataFrame, state: DataFrame, state_col: str = "state") -> DataFrame:
+def encode_listings(enriched: DataFrame, state: DataFrame, state_col: str = "state", keep: Sequence[str] = ()) -> DataFrame:
     """Enriched listing rows as numbers, with a fitted state: listing_id, the
-    baseline indicator and the feature-table columns.
+    columns to ``keep``, the baseline indicator and the feature-table columns.
 
     Logs are scaled with the stored extremes (values beyond them fall outside
     [0, 1]); indicators compare exact text; the state becomes its stored mean,
@@ -214,7 +214,7 @@ def encode_listings(enriched: DataFrame, state: DataFrame, state_col: str = "sta
     df = one_hot(df, "posted_by", POSTED_BY_LEVELS)
     df = one_hot(df, "bhk_or_rk", BHK_OR_RK_LEVELS)
     df = target_mean_encode(df, means, state_col, "state_mean_encoding", default=default)
-    return df.select(KEY, BASELINE_INDICATOR, *FEATURE_TABLE_COLUMNS)
+    return df.select(KEY, *map(col, keep), BASELINE_INDICATOR, *FEATURE_TABLE_COLUMNS)
 
 
 def apply_preprocessing_state(enriched: DataFrame, state: DataFrame, dtype: str = "double", state_col: str = "state") -> DataFrame:

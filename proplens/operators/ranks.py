@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from proplens.functions.columns import col
+from proplens.schema import KEY
 from proplens.session import bounded_broadcast, cut_lineage
 
 GROUP_DUMMY = "__all"
@@ -168,3 +170,15 @@ def approx_quantiles(
         F.percentile_approx("v", F.array(*[F.lit(float(p)) for p in probs]), accuracy).alias("qs"),
     )
     return agg.select(*gnames, "n", *[F.col("qs")[i].alias(name) for i, name in enumerate(names)])
+
+
+def index_rows(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Adds ``index`` 1..n in ascending key order, copies numbered
+    consecutively, without a global sort in one task: each row gets a unique
+    tag, and its rank comes from the distributed rank table."""
+    tagged = df.withColumn("__tag", F.monotonically_increasing_id())
+    order = F.struct(col(key).alias("k"), F.col("__tag").alias("t"))
+    ranked = rank_offsets(value_counts(tagged, order, [F.lit(0)]), 1)
+    pos = ranked.select(F.col("v.t").alias("__tag"), (F.col("before") + 1).alias("index"))
+    # Both sides are keyed by the unique tag: a plain shuffle join.
+    return tagged.join(pos, "__tag").drop("__tag")

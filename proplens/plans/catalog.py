@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from proplens.plans import analysis, exploration, features, modeling, runs, streams
+from proplens.plans import analysis, exploration, features, modeling, runs, streams, valuation
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -47,6 +47,8 @@ JOBS: dict[str, Job] = {
     "distinct_categories": exploration.distinct_categories,
     "state_price_trend": exploration.state_price_trend,
     "swapped_coordinates": exploration.swapped_coordinates,
+    "locate_unmatched_listings": exploration.locate_unmatched_listings,
+    "misspelled_cities": exploration.misspelled_cities,
     "listing_lag_profile": exploration.listing_lag_profile,
     "log_transform": features.log_transform,
     "minmax_scale": features.minmax_scale,
@@ -80,6 +82,9 @@ JOBS: dict[str, Job] = {
     "actual_vs_predicted": modeling.actual_vs_predicted,
     "model_comparison": modeling.model_comparison,
     "leak_free_model_comparison": modeling.leak_free_model_comparison,
+    "feature_importance": valuation.feature_importance,
+    "backtest_price_model": valuation.backtest_price_model,
+    "value_listings": valuation.value_listings,
     "stream_ingest_listings": streams.stream_ingest_listings,
     "stream_state_enrichment": streams.stream_state_enrichment,
     "stream_null_counts": streams.stream_null_counts,

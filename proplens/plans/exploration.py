@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proplens.functions.columns import city_token, unix_day
-from proplens.operators import cleaning, distributions, enrich, profiling, quality
+from proplens.operators import cleaning, distributions, enrich, places, profiling, quality
 from proplens.plans.inputs import city_pairs, cleaned, enriched, listings
-from proplens.schema import AREA, BEDROOMS, CATEGORY_FEATURES, KEY, PRICE, PROFILE_FEATURES
+from proplens.schema import AREA, BEDROOMS, CATEGORY_FEATURES, DEFAULT_STATE, KEY, PRICE, PROFILE_FEATURES
 from proplens.sources.tables import read_city_lists, read_table
 
 
@@ -199,3 +199,21 @@ def swapped_coordinates(spark: SparkSession, base_dir: str) -> DataFrame:
 def listing_lag_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delay between listing and receipt per day, to size a stream's window for late rows."""
     return quality.lag_profile(listings(spark, base_dir), "listed_at", "received_at")
+
+
+def locate_unmatched_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings that the city lists leave without a state, with that of the nearest listed city."""
+    known = city_pairs(spark, base_dir).where(F.col("state") != DEFAULT_STATE)
+    unmatched = enrich.without_city(listings(spark, base_dir), known).select(KEY, "latitude", "longitude")
+    register = read_table(spark, base_dir, "city_register").selectExpr("city", "state", "lat as latitude", "long as longitude")
+    gazetteer = read_table(spark, base_dir, "city_gazetteer").selectExpr("city", "admin_name as state", "lat as latitude", "lng as longitude")
+    return places.nearest_place(unmatched, register.unionByName(gazetteer), DEFAULT_STATE).select(KEY, "state", "city", "distance_km")
+
+
+def misspelled_cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed cities that unknown city names in addresses may misspell, with their states."""
+    lists = read_city_lists(spark, base_dir)
+    names = enrich.unmatched_cities(listings(spark, base_dir), lists)
+    found = places.near_spellings(names, enrich.lookup_union(lists).select("city"))
+    states = enrich.city_state_resolution(lists).select("city", "state")
+    return found.join(states, "city", "left").select("city_token", "city", "state", "edits", "listings")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from proplens.operators import features as ft
 from proplens.operators import models as M
 from proplens.operators.model_store import ModelStore
-from proplens.operators.ranks import rank_offsets, value_counts
+from proplens.operators.ranks import index_rows
 from proplens.plans.features import model_rows
 from proplens.plans.inputs import enriched
 from proplens.schema import (
@@ -166,18 +166,6 @@ def predict(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.predict(model, rows, MODEL_FEATURES, [KEY])
 
 
-def index_rows(df: DataFrame, key: str = KEY) -> DataFrame:
-    """Adds ``index`` 1..n in ascending key order, copies numbered
-    consecutively, without a global sort in one task: each row gets a unique
-    tag, and its rank comes from the distributed rank table."""
-    tagged = df.withColumn("__tag", F.monotonically_increasing_id())
-    order = F.struct(F.col(key).alias("k"), F.col("__tag").alias("t"))
-    ranked = rank_offsets(value_counts(tagged, order, [F.lit(0)]), 1)
-    pos = ranked.select(F.col("v.t").alias("__tag"), (F.col("before") + 1).alias("index"))
-    # Both sides are keyed by the unique tag: a plain shuffle join.
-    return tagged.join(pos, "__tag").drop("__tag")
-
-
 def actual_vs_predicted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test rows of the tuned forest numbered by listing_id for a chart."""
     rows = cut_lineage(random_forest_tune(spark, base_dir), "scored_test_rows")
