@@ -49,6 +49,7 @@ JOBS: dict[str, Job] = {
     "swapped_coordinates": exploration.swapped_coordinates,
     "locate_unmatched_listings": exploration.locate_unmatched_listings,
     "misspelled_cities": exploration.misspelled_cities,
+    "comparable_listings": exploration.comparable_listings,
     "listing_lag_profile": exploration.listing_lag_profile,
     "log_transform": features.log_transform,
     "minmax_scale": features.minmax_scale,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proplens.functions.columns import city_token, unix_day
-from proplens.operators import cleaning, distributions, enrich, places, profiling, quality
+from proplens.operators import cleaning, comparables, distributions, enrich, places, profiling, quality
 from proplens.plans.inputs import city_pairs, cleaned, enriched, listings
 from proplens.schema import AREA, BEDROOMS, CATEGORY_FEATURES, DEFAULT_STATE, KEY, PRICE, PROFILE_FEATURES
 from proplens.sources.tables import read_city_lists, read_table
@@ -217,3 +217,8 @@ def misspelled_cities(spark: SparkSession, base_dir: str) -> DataFrame:
     found = places.near_spellings(names, enrich.lookup_union(lists).select("city"))
     states = enrich.city_state_resolution(lists).select("city", "state")
     return found.join(states, "city", "left").select("city_token", "city", "state", "edits", "listings")
+
+
+def comparable_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest listings of similar size for every cleaned listing, to judge its price by."""
+    return comparables.comparable_listings(cleaned(spark, base_dir))
