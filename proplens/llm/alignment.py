@@ -5,7 +5,7 @@ next ones begin with a space, the token ids are cut into windows, each about a w
 window's alignment depends on its ids alone, so it is worked out once and remembered;
 a corpus has far fewer different windows than words.
 
-Documents are kept in pages of about two megabytes, as the numbers of their windows.
+Documents are kept in pages of about a megabyte, as the numbers of their windows.
 What a pair of ids counts in the corpus is summed and given back once for each page and
 different pair, not for each place where it stands.
 """
@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proplens.llm.tables import stored
-from proplens.llm.words import SLICE_BYTES, slices
+from proplens.llm.words import slices
 
-REMEMBERED = 100_000  # windows; a worker forgets them all when it has more
+PAGE_BYTES = 1 << 20
+REMEMBERED = 60_000  # windows; a worker forgets them all when it has more
 
 PAGES = "page long, pairs array<long>, times array<long>, body binary"
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
@@ -55,28 +56,40 @@ class Tokenizer:
         return np.frombuffer(ends, np.int64)[1 : len(ids) + 1], memoryview(body or b"").cast("B")
 
 
+def _whole_tokenizer(definition: str):
+    from tokenizers import Tokenizer as Whole
+
+    whole = Whole.from_str(definition)
+    whole.encode_special_tokens = True
+    return whole
+
+
 def byte_level(definition: str) -> Tokenizer:
     """A byte-level BPE tokenizer from its JSON definition; special tokens in texts are plain text.
 
     Where ids follow the order of merges, tiktoken gives the same ids several times faster.
     """
     import tiktoken
-    from tokenizers import Tokenizer as Whole
 
-    whole = Whole.from_str(definition)
-    whole.encode_special_tokens = True
-    vocabulary = whole.get_vocab(with_added_tokens=False)
-    pieces = [b""] * (max(whole.get_vocab().values()) + 1)
-    for text, number in whole.get_vocab().items():
-        pieces[number] = bytes(map(_BYTE_OF.get, text)) if text in vocabulary else text.encode()
-    slow = lambda text: np.array(whole.encode(text, add_special_tokens=False).ids, dtype=np.int32)
-
-    model = json.loads(definition)["model"]
-    merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    known = json.loads(definition)
+    vocabulary, merges = known["model"]["vocab"], known["model"]["merges"]
+    special = {t["id"]: t["content"].encode() for t in known["added_tokens"]}
+    pieces = [b""] * (max([*vocabulary.values(), *special]) + 1)
+    for number, text in special.items():
+        pieces[number] = text
+    for text, number in vocabulary.items():
+        pieces[number] = bytes(map(_BYTE_OF.get, text))
+    built = []  # only for texts that need it, as it takes much memory
+
+    def slow(text: str) -> np.ndarray:
+        if not built:
+            built.append(_whole_tokenizer(definition))
+        return np.array(built[0].encode(text, add_special_tokens=False).ids, dtype=np.int32)
+
+    merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in merges]
     if merged != list(range(len(vocabulary) - len(merged), len(vocabulary))):
         return Tokenizer(lambda texts: [slow(t) for t in texts], pieces)
-    ranks = {pieces[number]: number for number in vocabulary.values()}
-    fast = tiktoken.Encoding("byte-level", pat_str=_CUTS, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("byte-level", pat_str=_CUTS, mergeable_ranks={pieces[i]: i for i in vocabulary.values()}, special_tokens={})
     quick = lambda text: fast.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
     return Tokenizer(lambda texts: [slow(t) if len(t) > 5000 and _LONG_SPACE.search(t) else quick(t) for t in texts], pieces)
 
@@ -206,12 +219,6 @@ class Aligner:
         return np.array(places, dtype=np.int64)
 
 
-@lru_cache(maxsize=1)
-def _tokenizers(definition: str, model: bytes) -> tuple[Tokenizer, Tokenizer]:
-    """Built once for each Python worker."""
-    return byte_level(definition), sentence_pieces(model)
-
-
 def _one(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
 
@@ -233,10 +240,12 @@ def _unpacked(body: pa.Buffer) -> dict[str, np.ndarray]:
 
 def _pager(files):
     def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, number = Aligner(*_tokenizers(*files.value)), TaskContext.get().partitionId() << 32
+        # Built for each task, a second's work, so that idle workers hold no memory for them.
+        definition, model = files.value
+        aligner, number = Aligner(byte_level(definition), sentence_pieces(model)), TaskContext.get().partitionId() << 32
         for batch in batches:
             ids = batch.column(0).fill_null(_NULL)
-            for row, _, offsets in slices(batch.column(1), SLICE_BYTES):
+            for row, _, offsets in slices(batch.column(1), PAGE_BYTES):
                 texts = batch.column(1).slice(row, len(offsets) - 1).to_pylist()
                 n_a, n_b, n_windows, places = aligner(texts)
                 used, windows = np.unique(places, return_inverse=True)
