@@ -146,7 +146,7 @@ def ambiguous_cities(df: DataFrame, pairs: DataFrame, address: str = ADDRESS) ->
         .groupBy("city_token")
         .agg(F.count(F.lit(1)).alias("listings"))
     )
-    out = multi_b.join(bounded_broadcast(hits), multi_b["city"] == hits["city_token"], "left")
+    out = multi_b.join(bounded_broadcast(hits), F.col("city") == F.col("city_token"), "left")
     listings = F.coalesce(F.col("listings"), F.lit(0)).cast("bigint")
     return out.select(
         F.col("city"),
