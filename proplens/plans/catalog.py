@@ -50,6 +50,8 @@ JOBS: dict[str, Job] = {
     "locate_unmatched_listings": exploration.locate_unmatched_listings,
     "misspelled_cities": exploration.misspelled_cities,
     "comparable_listings": exploration.comparable_listings,
+    "state_price_index": exploration.state_price_index,
+    "price_change_points": exploration.price_change_points,
     "listing_lag_profile": exploration.listing_lag_profile,
     "log_transform": features.log_transform,
     "minmax_scale": features.minmax_scale,

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proplens.functions.columns import city_token, unix_day
-from proplens.operators import cleaning, comparables, distributions, enrich, places, profiling, quality
+from proplens.functions.columns import city_token, positive_log, unix_day
+from proplens.operators import cleaning, comparables, distributions, enrich, features, places, price_index, profiling, quality
 from proplens.plans.inputs import city_pairs, cleaned, enriched, listings
-from proplens.schema import AREA, BEDROOMS, CATEGORY_FEATURES, DEFAULT_STATE, KEY, PRICE, PROFILE_FEATURES
+from proplens.schema import AREA, BEDROOMS, BHK_OR_RK_LEVELS, CATEGORY_FEATURES, DEFAULT_STATE, KEY, POSTED_BY_LEVELS, PRICE, PROFILE_FEATURES
 from proplens.sources.tables import read_city_lists, read_table
 
 
@@ -222,3 +222,26 @@ def misspelled_cities(spark: SparkSession, base_dir: str) -> DataFrame:
 def comparable_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nearest listings of similar size for every cleaned listing, to judge its price by."""
     return comparables.comparable_listings(cleaned(spark, base_dir))
+
+
+def _monthly_levels(spark: SparkSession, base_dir: str) -> price_index.Levels:
+    df = enriched(spark, base_dir).withColumn("month", F.trunc(unix_day("listed_at"), "month")).where(F.col("month").isNotNull())
+    df = features.one_hot(features.one_hot(df, "posted_by", POSTED_BY_LEVELS), "bhk_or_rk", BHK_OR_RK_LEVELS)
+    df = df.withColumns({c: positive_log(c) for c in (BEDROOMS, AREA, PRICE)})
+    home = [BEDROOMS, AREA, "under_construction", "rera", "resale", "posted_by_owner", "posted_by_builder", "bhk_or_rk_bhk"]
+    return price_index.adjusted_levels(df, ["state", "month"], home, PRICE)
+
+
+def state_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly asking-price index of each state, adjusted for what kind of homes were listed.
+
+    100 is the state's mean level over all its listings.  Rows without a listing time, a
+    positive price, area or number of bedrooms, or one of the other features are left out.
+    """
+    return price_index.price_index(_monthly_levels(spark, base_dir).table, "state").select("state", "month", "n", "index")
+
+
+def price_change_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of months in which each state's price index stayed level; a new run is a lasting change."""
+    levels = _monthly_levels(spark, base_dir)
+    return price_index.change_points(price_index.price_index(levels.table, "state"), "state", "month", levels.variance)
