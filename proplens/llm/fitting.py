@@ -24,10 +24,10 @@ def labelled_sample(labels: DataFrame, label: str, most: int) -> tuple[np.ndarra
     return rows["doc_id"].to_numpy()[order], rows["low"].to_numpy()[order].astype(np.int8)
 
 
-def lookup(ids: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: int) -> np.ndarray:
+def lookup(ids: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float | np.ndarray) -> np.ndarray:
     """The value of each wanted id, or ``default``; ``ids`` ascend."""
     if not len(ids):
-        return np.full(len(wanted), default, dtype=np.int8)
+        return np.full(len(wanted), default, dtype=values.dtype)
     at = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
     return np.where(ids[at] == wanted, values[at], default)
 

@@ -17,18 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proplens.llm.fitting import Logistic, labelled_sample, lookup
 from proplens.llm.tables import stored
-from proplens.llm.words import ALPHANUMERIC, LOWER, Words, mix, words
+from proplens.llm.words import ALPHANUMERIC, LOWER, Words, words
 
 MOST_LABELLED = 60_000
 THRESHOLD = 0.7
 SHARED_DISCOUNT = 0.75
 DISCOUNT = 3  # of labelled counts: what occurs up to three times is left to the shared backoff
-BUCKETS = 1 << 21  # a count table's fixed size, so a model is 75 MB for any corpus
 ORDER = 8
 MARGINS = (2, 4)  # words count as clearly toxic from these log-likelihood ratios on
 
@@ -79,75 +78,54 @@ def _counter(shared):
     return count
 
 
-def _bucket(grams: np.ndarray) -> np.ndarray:
-    return (mix(grams.astype(np.uint64) + np.uint64(1)) % np.uint64(BUCKETS)).astype(np.int64)
+def _spelling_counts(counts: DataFrame) -> DataFrame:
+    """What tells the models apart: sequence, whether it is a context, and the log-likelihood ratio of the byte after it or its last.
 
-
-def _bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.set_column(1, "gram", pa.array(_bucket(batch.column(1).to_numpy())))
-
-
-#: The count tables: the sequences themselves, and what stands before their last byte.
-TOP, TOP_CONTEXT, MIDDLE, MIDDLE_CONTEXT = range(4)
+    Both models share their backoff, so it cancels out wherever neither has a count above
+    its discount.  What is left are the sequences with such a count, and for any other
+    byte after one of their contexts the shares that the two discounts leave to the backoff.
+    """
+    middle = counts.groupBy(F.col("gram").bitwiseAND(0xFFFFFFFF).alias("middle")).agg(F.count("*").alias("n"))
+    low = middle.groupBy(F.col("middle").bitwiseAND(0xFFFF).alias("low")).agg(F.count("*").alias("n_low"))
+    # At most 256 sequences share all but their last byte, so these windows stay small.
+    low = low.select("low", ((F.col("n_low") + 0.01) / (F.sum("n_low").over(Window.partitionBy(F.shiftrightunsigned("low", 8))) + 2.56)).alias("likely"))
+    alike = Window.partitionBy(F.shiftrightunsigned("middle", 8))
+    middle = middle.withColumn("total", F.sum("n").over(alike)).withColumn("left", SHARED_DISCOUNT * F.count("*").over(alike))
+
+    context = F.shiftrightunsigned("gram", 8)
+    seen = counts.where("toxic + ordinary > 0").withColumn("most", F.max(F.greatest("toxic", "ordinary")).over(Window.partitionBy(context)))
+    for side in ("toxic", "ordinary"):
+        total, left = (F.sum(x).over(Window.partitionBy(context)) for x in (F.col(side), F.least(side, F.lit(DISCOUNT))))
+        seen = seen.withColumn(f"{side}_total", total).withColumn(f"{side}_left", F.when(total > 0, left / total).otherwise(1.0))
+    seen = stored(seen.where(F.col("most") > DISCOUNT), "spelling")
+    contexts = seen.select(context.alias("gram"), F.lit(True).alias("context"), F.log(F.col("toxic_left") / F.col("ordinary_left")).alias("ratio")).distinct()
+
+    own = seen.where(F.greatest("toxic", "ordinary") > DISCOUNT).withColumn("middle", F.col("gram").bitwiseAND(0xFFFFFFFF))
+    own = own.join(middle, "middle").withColumn("low", F.col("middle").bitwiseAND(0xFFFF)).join(low, "low")
+    shared = (F.col("n") - SHARED_DISCOUNT + F.col("left") * F.col("likely")) / F.col("total")
+    toxic, ordinary = (F.greatest(F.col(side) - DISCOUNT, F.lit(0)) / F.greatest(f"{side}_total", F.lit(1)) + F.col(f"{side}_left") * shared for side in ("toxic", "ordinary"))
+    return own.select("gram", F.lit(False).alias("context"), F.log(toxic / ordinary).alias("ratio")).unionByName(contexts)
 
 
 class Spelling:
-    """Log-likelihood ratio of a sequence's last byte: toxic against ordinary."""
-
-    def __init__(self, tables: dict[tuple[int, str], np.ndarray], low: np.ndarray):
-        self.tables, self.low = tables, low
+    """Log-likelihood ratio of a sequence's last byte: toxic against ordinary.
 
-    def __getstate__(self) -> dict:
-        # Every executor gets a copy, and most buckets are zero on a small corpus.
-        return {"low": self.low, "tables": {k: pa.compress(t.tobytes(), codec="zstd", asbytes=True) for k, t in self.tables.items()}}
+    Its size follows the text of the labelled documents, whose number is bounded.
+    """
 
-    def __setstate__(self, state: dict) -> None:
-        self.low = state["low"]
-        self.tables = {k: np.frombuffer(pa.decompress(t, decompressed_size=4 * BUCKETS, codec="zstd"), dtype=np.float32) for k, t in state["tables"].items()}
+    def __init__(self, counts: DataFrame):
+        got = _spelling_counts(counts).toArrow()
+        grams, context, ratio = got["gram"].to_numpy().view(np.uint64), got["context"].to_numpy(), got["ratio"].to_numpy()
+        self.own, self.contexts = (self._sorted(grams[x], ratio[x]) for x in (~context, context))
 
     @staticmethod
-    def from_counts(counts: DataFrame) -> Spelling:
-        """From the distributed table of all sequences; what reaches the driver has a fixed number of buckets."""
-        middle = counts.groupBy(F.col("gram").bitwiseAND(0xFFFFFFFF).alias("gram")).agg(F.count("*").alias("toxic"), F.lit(0).cast("long").alias("ordinary"))
-        low = middle.groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("gram")).agg(F.count("*").alias("n"))
-
-        def rows(kind: int, df: DataFrame, most: float, context: bool) -> DataFrame:
-            gram = F.shiftrightunsigned("gram", 8) if context else F.col("gram")
-            taken = [F.least(c, F.lit(most)).cast("double").alias(f"{c}_taken") for c in ("toxic", "ordinary")]
-            return df.select(F.lit(kind).alias("kind"), gram.alias("gram"), F.col("toxic").cast("double"), F.col("ordinary").cast("double"), *taken)
-
-        seen = counts.where("toxic + ordinary > 0")
-        every = rows(TOP, seen, DISCOUNT, False).unionByName(rows(TOP_CONTEXT, seen, DISCOUNT, True))
-        every = every.unionByName(rows(MIDDLE, middle, SHARED_DISCOUNT, False)).unionByName(rows(MIDDLE_CONTEXT, middle, SHARED_DISCOUNT, True))
-        columns = every.columns[2:]
-        sums = every.mapInArrow(_bucketed, every.schema).groupBy("kind", "gram").agg(*(F.sum(c).cast("float").alias(c) for c in columns))
-        got = sums.toArrow()
-        kinds, at = got["kind"].to_numpy(), got["gram"].to_numpy()
-        tables = {}
-        for kind in (TOP, TOP_CONTEXT, MIDDLE, MIDDLE_CONTEXT):
-            for c in columns:
-                if kind < MIDDLE or c.startswith("toxic"):
-                    tables[kind, c] = np.zeros(BUCKETS, dtype=np.float32)
-                    tables[kind, c][at[kinds == kind]] = got[c].to_numpy()[kinds == kind]
-        pairs = np.zeros(1 << 16)
-        for gram, n in low.collect():
-            pairs[gram] = n
-        pairs = pairs.reshape(256, 256)
-        return Spelling(tables, ((pairs + 0.01) / (pairs.sum(axis=1, keepdims=True) + 2.56)).ravel())
-
-    def _likelihood(self, side: str, level: int, at: np.ndarray, of: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """Discounted relative frequency; what the discount takes is shared out like ``lower``."""
-        total, taken = self.tables[level + 1, side][of], self.tables[level + 1, f"{side}_taken"][of]
-        own = np.maximum(self.tables[level, side][at] - self.tables[level, f"{side}_taken"][at], 0)
-        return np.where(total > 0, (own + taken * lower) / np.maximum(total, 1), lower) + 1e-12
+    def _sorted(grams: np.ndarray, ratio: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(grams)
+        return grams[order], ratio[order]
 
     def ratios(self, grams: np.ndarray) -> np.ndarray:
-        middle, context = grams & np.uint64(0xFFFFFFFF), np.uint64(8)
-        low = self.low[(grams & np.uint64(0xFFFF)).astype(np.int64)]
-        shared = self._likelihood("toxic", MIDDLE, _bucket(middle), _bucket(middle >> context), low)
-        at, of = _bucket(grams), _bucket(grams >> context)
-        return np.log(self._likelihood("toxic", TOP, at, of, shared) / self._likelihood("ordinary", TOP, at, of, shared))
+        other = lookup(*self.contexts, grams >> np.uint64(8), 0)
+        return lookup(*self.own, grams, other)
 
     def features(self, column: pa.Array) -> np.ndarray:
         """What a text's score depends on, all in proportion to its length but for the last: the length."""
@@ -196,9 +174,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most_
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     known = context.broadcast(labelled_sample(labels, label, most_labelled))
     counted = texts.mapInArrow(_counter(known), "gram long, toxic long, ordinary long")
-    counts = stored(counted.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "spelling")
-    spelling = context.broadcast(Spelling.from_counts(counts))
+    counts = stored(counted.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "sequences")
+    spelling = context.broadcast(Spelling(counts))
     measured = texts.mapInArrow(_measurer(spelling, known), "features array<double>, label int").toArrow()
+    known.destroy()
     features = np.array(measured["features"].to_pylist()).reshape(-1, 2 + 2 * len(MARGINS))
     return Toxicity(spelling, Logistic(features, measured["label"].to_numpy()))
 
