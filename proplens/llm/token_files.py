@@ -32,7 +32,7 @@ from proplens.llm.words import AS_IS, NOT_SPACE, words
 END = 2
 BLOCK = 4096
 SHARD_IDS = 1 << 20
-REMEMBERED = 500_000  # words whose ids a worker keeps; frequent ones come early and stay
+REMEMBERED = 120_000  # words whose ids a worker keeps; frequent ones come early and stay
 
 SHARDS = "shard long, bits int, doc_ids array<long>, bounds array<long>, blocks array<long>, ids binary"
 
