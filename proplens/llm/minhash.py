@@ -34,7 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proplens.llm.graph import connected_components
@@ -51,6 +51,7 @@ RUN = 1024
 CELL = RUN // 2  # classes with a common shingle are compared in blocks of about so many
 RANKS = 1 << 18  # counters that put shingles in order; sharing one costs time only
 GROUP_SHINGLES = 1 << 20  # a group compared in full has twice as many at most, or two texts
+FILTER_BITS = 1 << 26  # 8 MB; the more ids are wanted, the more other texts pass it
 NUMERATOR, DENOMINATOR = 75, 100
 
 _rng = np.random.default_rng(20250101)
@@ -277,11 +278,33 @@ def _linked(group: pa.Table) -> pa.Table:
     return pa.table({"a": node[reached[more]], "b": node[more]})
 
 
+def _filter(ids: DataFrame) -> np.ndarray:
+    """A filter of ``FILTER_BITS`` bits, one of them set for each doc_id."""
+    words = ids.select(_place().alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    bits[words["at"].to_numpy()] = words["bits"].to_numpy()
+    return bits
+
+
+def _place() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+
+
 def _shingles_of(nodes: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The full shingle set of each class in ``nodes``, taken from one of its documents."""
-    wanted = classes.join(nodes.distinct(), "node", "left_semi").select("doc_id")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string")).join(wanted, "doc_id", "left_semi")
-    return stored(texts.select("text").mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]), "shingles")
+    """The full shingle set of each class in ``nodes``, taken from one of its documents.
+
+    A filter finds those documents where they are read, so no texts are shuffled.  It lets
+    a few others pass, whose classes come along.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(_filter(classes.join(nodes.distinct(), "node", "left_semi")))
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column(1).to_numpy()
+            yield from _sets(iter([batch.filter(pa.array((wanted.value[place >> 6] >> (place & 63)) & 1 == 1))]))
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
+    return stored(texts.select("text", _place().alias("place")).mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"]), "shingles")
 
 
 def _confirmed_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -387,8 +410,7 @@ def near_duplicates(docs: DataFrame, run: int = RUN) -> DataFrame:
     first = stored(first, "first")
     trees = first.select("node", F.explode(F.arrays_zip("regions", "orders")).alias("t")).select("node", F.col("t.regions").alias("region"), F.col("t.orders").alias("order"))
     shared = trees.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
-    met = stored(trees.join(shared, "region"), "regions")
-    met = stored(met.join(first.select("node", "n_shingles", "sketch"), "node"), "regions")
+    met = stored(trees.join(shared, "region").join(first.select("node", "n_shingles", "sketch"), "node"), "regions")
 
     pairs = _sorted_regions(met.withColumn("component", F.col("node"))).mapInArrow(lambda batches: _central_pairs(batches, run), "a long, b long").distinct()
     links = _confirmed_pairs(pairs, classes, docs)
