@@ -51,6 +51,14 @@ def test_a_fit_takes_few_jobs_whatever_its_trees_and_levels(spark, rows, kind):
     assert 0 < len(sc.statusTracker().getJobIdsForGroup(group)) <= 12
 
 
+def test_a_search_counts_each_fold_once_for_all_depths(spark, rows, monkeypatch):
+    monkeypatch.setattr(M, "NUM_TREES", 3)
+    counted, limits = [], trees.bin_limits
+    monkeypatch.setattr(trees, "bin_limits", lambda *given: counted.append(given) or limits(*given))
+    M.tune_depth(rows.withColumn("fold", F.col("id") % 2), "random_forest", FEATURES, "y", [2, 3, 4], folds=2)
+    assert len(counted) == 3  # two folds, and all rows for the refit
+
+
 def test_stored_trees_predict_the_same(spark, rows, monkeypatch):
     monkeypatch.setattr(M, "NUM_TREES", 5)
     model = M.fit_model(rows.repartition(7), "random_forest", FEATURES, "y", 6)
