@@ -104,3 +104,11 @@ def test_assembled_features_keep_rows_with_nulls(spark):
     first, second = sorted(M.assemble_features(rows, ["b", "a"], "y").collect())
     assert tuple(first) == (1, [3.0, 2.0], 4.0)
     assert second.features[0] == 5.0 and second.features[1] != second.features[1] and second.label is None
+
+
+def test_training_rows_are_written_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(modeling, "cut_lineage", lambda df, name: written.append(name) or cut_lineage(df, name))
+    table = spark.range(0, 300_000, 1, 1).withColumnRenamed("id", "listing_id")
+    assert modeling.split_rows(spark, "", table).count() == 300_000
+    assert written == ["training_rows"]
