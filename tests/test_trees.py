@@ -59,6 +59,24 @@ def test_a_search_counts_each_fold_once_for_all_depths(spark, rows, monkeypatch)
     assert len(counted) == 3  # two folds, and all rows for the refit
 
 
+@pytest.mark.parametrize("kind, fits", [("random_forest", 3), ("gbt", 5)])
+def test_a_search_scores_from_cells_as_from_rows(spark, rows, monkeypatch, kind, fits):
+    """A forest is grown once a fold for all depths; no fit of a search reads the rows again to score it."""
+    monkeypatch.setattr(M, "NUM_TREES", 5)
+    monkeypatch.setattr(M, "GBT_ROUNDS", 5)
+    depths, grow = [], trees.BinnedTrees.grown
+    monkeypatch.setattr(trees.BinnedTrees, "grown", lambda self, df, counts, depth: depths.append(depth) or grow(self, df, counts, depth))
+    monkeypatch.setattr(M.RegressionEvaluator, "evaluate", lambda *_: pytest.fail("rows were read to score a fit"))
+    halves = rows.withColumn("fold", F.col("id") % 2)
+    found = M.tune_depth(halves, kind, FEATURES, "y", [2, 4], folds=2)
+    assert len(depths) == fits
+    monkeypatch.setattr(trees.BinnedTrees, "grown", grow)
+    for depth, mean_r2 in zip(found.depths, found.mean_r2):
+        models = [M.fit_model(halves.filter(F.col("fold") != f), kind, FEATURES, "y", depth) for f in (0, 1)]
+        scored = [M.regression_metrics(m.transform(halves.filter(F.col("fold") == f)), "y").first().r2 for f, m in enumerate(models)]
+        assert mean_r2 == pytest.approx(sum(scored) / 2, abs=1e-9)
+
+
 def test_stored_trees_predict_the_same(spark, rows, monkeypatch):
     monkeypatch.setattr(M, "NUM_TREES", 5)
     model = M.fit_model(rows.repartition(7), "random_forest", FEATURES, "y", 6)
