@@ -17,6 +17,7 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields
 from functools import lru_cache
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -242,8 +243,9 @@ def _pager(files):
     def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Built for each task, a second's work, so that idle workers hold no memory for them.
         definition, model = files.value
-        aligner, number = Aligner(byte_level(definition), sentence_pieces(model)), TaskContext.get().partitionId() << 32
-        for batch in batches:
+        aligner, numbers = Aligner(byte_level(definition), sentence_pieces(model)), count(TaskContext.get().partitionId() << 32)
+
+        def paged(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             ids = batch.column(0).fill_null(_NULL)
             for row, _, offsets in slices(batch.column(1), PAGE_BYTES):
                 texts = batch.column(1).slice(row, len(offsets) - 1).to_pylist()
@@ -255,9 +257,12 @@ def _pager(files):
                 times = np.bincount(link, often, len(pairs)).astype(np.int64)
                 body = {"doc_ids": ids.slice(row, len(texts)).to_numpy(), "n_a": n_a, "n_b": n_b, "n_windows": n_windows, "windows": windows, "link": link}
                 body |= {field.name: getattr(forms, field.name) for field in fields(forms) if field.name != "links"}
-                columns = [pa.array([number]), _one(pairs), _one(times), pa.array([_packed(body)], pa.binary())]
+                columns = [pa.array([next(numbers)]), _one(pairs), _one(times), pa.array([_packed(body)], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["page", "pairs", "times", "body"])
-                number += 1
+
+        yield from chain.from_iterable(map(paged, batches))
+        # Else the worker, idle or at later steps, would hold on to what the texts took.
+        pa.default_memory_pool().release_unused()
 
     return pages
 
