@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from proplens.llm import licenses, quality, queries, token_files, toxicity
+from proplens.llm import decontaminate, licenses, quality, queries, token_files, toxicity
 from proplens.llm.chat import perspectives
 from proplens.llm.decontaminate import benchmark_overlap, drop_contaminated
 from proplens.llm.mixing import BLOCK, mixed, scheduled
@@ -44,6 +44,29 @@ def test_benchmark_overlap_equals_a_plain_search(spark, tmp_path):
     assert benchmark_overlap(docs, benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_benchmark_overlap_keeps_texts_in_the_tasks_that_read_them(spark, tmp_path, monkeypatch):
+    corpus(spark, made_up(2)[:50]).write.parquet(str(tmp_path / "documents"))
+    plans, plan = [], lambda df: df._jdf.queryExecution().executedPlan().toString()
+    store = decontaminate.stored
+    monkeypatch.setattr(decontaminate, "stored", lambda df, name: plans.append(plan(df)) or store(df, name))
+    benchmark = spark.createDataFrame([(1, "a few words")], "item_id long, text string")
+    plans.append(plan(benchmark_overlap(spark.read.parquet(str(tmp_path / "documents")), benchmark)))
+    reading = [p for p in plans if "FileScan" in p and "text:string" in p]
+    assert reading and not any("Exchange hashpartitioning" in p for p in reading)
+
+
+def test_benchmark_overlap_of_odd_rows(spark):
+    # Invented texts: repeated rows and ids, nulls, and capitals outside A-Z, which are not folded.
+    ten = "École ΟΔΟΣ' b C d E f G h I"
+    rows = [(1, f"x {ten} y"), (1, f"x {ten} y"), (1, "other"), (None, ten.replace("C", "c")), (2, ten.replace("É", "é")), (3, None), (4, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, ten), (None, ten), (8, None)], "item_id long, text string")
+    got = sorted((tuple(r) for r in benchmark_overlap(docs, benchmark).collect()), key=str)
+    hit, none = (10, ["7"], True), (0, [], False)
+    expected = [(1, 12, *hit), (1, 12, *hit), (1, 1, *none), (None, 10, *hit), (2, 10, *none), (3, 0, *none), (4, 0, *none), (None, 0, *none)]
+    assert got == sorted(expected, key=str)
+
+
 def test_mix_stays_within_a_block_of_its_weights(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), BLOCK // 10 - 1).alias("text"), F.element_at(F.array(F.lit("a"), F.lit("b"), F.lit("c")), (F.col("id") % 3 + 1).cast("int")).alias("source"))
     weights = {"a": 0.5, "b": 0.3, "c": 0.2}
